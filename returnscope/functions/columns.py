@@ -62,6 +62,27 @@ def grade_drift(diff) -> Column:
     )
 
 
+def join_null_safe(left, right, keys, how: str = "inner"):
+    """Join on ``keys`` treating NULL as equal to NULL; keys appear once.
+
+    The right side's keys are renamed first, so joining two frames derived
+    from the same source is never ambiguous.
+    """
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    joined = left.join(renamed, cond, how)
+    if how in ("right", "right_outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.col(f"__r_{k}"))
+    elif how in ("full", "outer", "full_outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.coalesce(F.col(k), F.col(f"__r_{k}")))
+    return joined.drop(*[f"__r_{k}" for k in keys])
+
+
 def null_safe_join_condition(left, right, keys) -> Column:
     cond = None
     for k in keys:
