@@ -28,7 +28,7 @@ def _rates_ctes(dims) -> str:
     )
     return f"""
 klong AS ({long}),
-seg AS (
+rseg AS (
   SELECT a.organization_id, a.order_id, a.dimension, count(b.label) AS c, coalesce(sum(b.label), 0) AS s
   FROM klong a LEFT JOIN klong b
     ON a.organization_id = b.organization_id AND a.dimension = b.dimension
@@ -42,10 +42,10 @@ overall AS (
   GROUP BY a.organization_id, a.order_id
 ),
 rates AS (
-  SELECT seg.organization_id, seg.order_id, seg.dimension,
+  SELECT rseg.organization_id, rseg.order_id, rseg.dimension,
     (s + 3 * CASE WHEN cc > 0 THEN ss / cc ELSE 0 END) / (c + 3) AS hist_return_rate,
     c AS hist_count
-  FROM seg JOIN overall o ON seg.organization_id = o.organization_id AND seg.order_id IS NOT DISTINCT FROM o.order_id
+  FROM rseg JOIN overall o ON rseg.organization_id = o.organization_id AND rseg.order_id IS NOT DISTINCT FROM o.order_id
 )
 """
 
