@@ -11,3 +11,11 @@ Every operator takes and returns DataFrames and keys its work by
 """
 
 __all__ = ["schema", "session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Pandas UDFs defined here are shipped to Python workers by value, so the
+# workers need not have this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
