@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from returnscope.functions.columns import ratio
 from returnscope.operators.windows import running_totals
@@ -30,9 +29,14 @@ MIN_RECALL = 0.70
 BOOTSTRAP_RESAMPLES = 1000
 
 
-def confusion_counts(scored: DataFrame, threshold: float, keys: Sequence[str] = (ORG,)) -> DataFrame:
+def as_threshold(threshold) -> F.Column:
+    """A fixed threshold or a per-row threshold column."""
+    return threshold if isinstance(threshold, F.Column) else F.lit(float(threshold))
+
+
+def confusion_counts(scored: DataFrame, threshold, keys: Sequence[str] = (ORG,)) -> DataFrame:
     """tp, fp, tn, fn and n per key at ``score >= threshold``."""
-    pred = F.col("score") >= F.lit(threshold)
+    pred = F.col("score") >= as_threshold(threshold)
     y = F.col("y")
     return scored.groupBy(*keys).agg(
         F.count_if(pred & y).cast("bigint").alias("tp"),
@@ -58,12 +62,14 @@ def _metric_columns(include_rates: bool = False) -> list:
     return cols
 
 
-def classification_metrics(confusion: DataFrame, threshold: float) -> DataFrame:
-    """Precision, recall, F1, FPR, FNR with NULL (and a false flag) when undefined."""
+def classification_metrics(confusion: DataFrame, threshold) -> DataFrame:
+    """Precision, recall, F1, FPR, FNR with NULL (and a false flag) when undefined.
+    ``threshold`` is a number or the name of a threshold column."""
     m = confusion.select("*", *_metric_columns(include_rates=True))
+    t = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
     return m.select(
         ORG,
-        F.lit(float(threshold)).alias("threshold"),
+        t.cast("double").alias("threshold"),
         "precision", "recall", "f1", "fpr", "fnr",
         F.col("precision").isNotNull().alias("precision_defined"),
         F.col("recall").isNotNull().alias("recall_defined"),
@@ -233,20 +239,10 @@ def bootstrap_precision_recall(confusion: DataFrame, key: str = ORG, resamples:
     return confusion.select(key, "tp", "fp", "fn", "tn").groupBy(key).applyInPandas(draw, schema)
 
 
-BOOTSTRAP_SCHEMA = T.StructType(
-    [
-        T.StructField("precision_low", T.DoubleType()),
-        T.StructField("precision_high", T.DoubleType()),
-        T.StructField("recall_low", T.DoubleType()),
-        T.StructField("recall_high", T.DoubleType()),
-    ]
-)
-
-
-def financial_exposure(scored: DataFrame, threshold: float) -> DataFrame:
+def financial_exposure(scored: DataFrame, threshold) -> DataFrame:
     """Money at stake per organization: amounts of predicted, actual, false
     alarm and missed returns (exact decimal sums rounded to cents)."""
-    pred = F.col("score") >= F.lit(threshold)
+    pred = F.col("score") >= as_threshold(threshold)
     y = F.col("y")
     amt = F.coalesce(F.col("amount"), F.lit(0.0)).cast("decimal(32,6)")
 

@@ -20,15 +20,16 @@ def display_score(score: F.Column) -> F.Column:
     return F.round(F.lit(0.03) + F.lit(0.94) * F.least(F.lit(1.0), F.greatest(F.lit(0.0), score)), 2)
 
 
-def risk_level(score: F.Column, threshold: float) -> F.Column:
-    return (
-        F.when(score >= threshold, F.lit("high"))
-        .when(score >= round(max(0.0, threshold - MEDIUM_BAND_WIDTH), 12), F.lit("medium"))
-        .otherwise(F.lit("low"))
-    )
+def risk_level(score: F.Column, threshold) -> F.Column:
+    """high at or above the threshold, medium within 0.20 below it, else low."""
+    if isinstance(threshold, F.Column):
+        t, medium = threshold, F.greatest(F.lit(0.0), threshold - F.lit(MEDIUM_BAND_WIDTH))
+    else:
+        t, medium = F.lit(float(threshold)), F.lit(round(max(0.0, threshold - MEDIUM_BAND_WIDTH), 12))
+    return F.when(score >= t, F.lit("high")).when(score >= medium, F.lit("medium")).otherwise(F.lit("low"))
 
 
-def order_risk_table(scored: DataFrame, flagged: DataFrame, threshold: float) -> DataFrame:
+def order_risk_table(scored: DataFrame, flagged: DataFrame, threshold) -> DataFrame:
     """``scored``: test orders with score, y and attributes; ``flagged``:
     (organization_id, dimension, segment) of practically significant segments.
 
@@ -63,7 +64,7 @@ def order_risk_table(scored: DataFrame, flagged: DataFrame, threshold: float) ->
         "amount",
         display_score(s).alias("risk_score"),
         risk_level(s, threshold).alias("risk_level"),
-        (s >= threshold).alias("predicted_high_risk"),
+        (s >= (threshold if isinstance(threshold, F.Column) else F.lit(float(threshold)))).alias("predicted_high_risk"),
         F.col("y").alias("actual_return"),
         "signals",
         key_reason.alias("key_reason"),

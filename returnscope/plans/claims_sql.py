@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) for claims, the result store and the
 diagnosis benchmark."""
 
+from returnscope.plans.orders_sql import ROLLUP_CTES
+
 _REASONS = (
     ("DAMAGED", ("damaged", "broken", "defective", "arrived damaged", "product fault", "not working", "faulty")),
     ("WRONG_ITEM", ("wrong item", "wrong product", "incorrect item", "mismatched item")),
@@ -143,3 +145,28 @@ SELECT sc.scenario_id, family, planted_effect, coalesce(detected, false) AS dete
   coalesce(detected, false) = planted_effect AS correct
 FROM sc LEFT JOIN det USING (scenario_id)
 """
+
+CLAIM_CUSTOMER_RETURN_HISTORY_SQL = f"""
+WITH {ROLLUP_CTES},
+c AS (
+  SELECT c.claim_id, c.organization_id, c.claim_timestamp, r.customer_id
+  FROM return_claims c LEFT JOIN rollup r ON r.organization_id = c.organization_id AND r.order_id = c.order_id
+)
+SELECT claim_id, customer_id,
+  CASE WHEN customer_id IS NULL OR claim_timestamp IS NULL THEN NULL
+       ELSE (SELECT count(*) FROM rollup o WHERE o.organization_id = c.organization_id AND o.customer_id = c.customer_id
+             AND o.return_event AND o.return_date < c.claim_timestamp) END AS prior_returns
+FROM c
+"""
+
+MODEL_VERSION_LEDGER_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY organization_id ORDER BY trained_at, run_id) AS version,
+    count(*) OVER (PARTITION BY organization_id) AS n
+  FROM model_runs
+)
+SELECT organization_id, run_id, version, version = n AS is_latest,
+  CASE WHEN is_synthetic_demo THEN 'DEMO / SYNTHETIC' WHEN model_scope = 'MERCHANT_SPECIFIC' THEN 'MERCHANT HELD-OUT TEST'
+       ELSE 'GLOBAL BASELINE' END AS label, model_name, threshold
+FROM v
+"""

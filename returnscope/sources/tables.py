@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under folder ``root``."""
+    """Read table ``name`` stored as Parquet under folder ``root``.
+
+    Times in the landed tables are UTC wall-clock values; the session time
+    zone is pinned to UTC so that timestamp arithmetic on them is exact.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
