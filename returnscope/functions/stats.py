@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from returnscope.functions.columns import col_or_name
@@ -31,7 +32,7 @@ def relative_risk(segment_rate, baseline_rate) -> Column:
     return F.when(b == 0, F.lit(float("inf"))).otherwise(s / b)
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def two_sided_normal_p(z: pd.Series) -> pd.Series:
     """Two-sided p-value 2(1 - Phi(|z|)) = erfc(|z| / sqrt 2), exact to double precision."""
     values = z.to_numpy(dtype="float64", na_value=np.nan)

@@ -73,9 +73,15 @@ def supervised_orders(states: DataFrame) -> DataFrame:
 
 
 def organization_profile(orders: DataFrame, as_of=DEFAULT_AS_OF, return_window_days: int = RETURN_WINDOW_DAYS) -> DataFrame:
-    """One row per organization with every readiness measure of its orders."""
-    states = label_lifecycle_state(orders, as_of, return_window_days)
+    """One row per organization with every readiness measure of its orders.
+
+    A missing target column counts as all-unknown labels for the label
+    states, while the contract still sees the field as absent.
+    """
     fields = [f for f, _ in FIELD_TIERS if f in orders.columns]
+    if "return_event" not in orders.columns:
+        orders = orders.withColumn("return_event", F.lit(None).cast("boolean"))
+    states = label_lifecycle_state(orders, as_of, return_window_days)
     return states.groupBy(ORG).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_orders"),
         F.count_if(F.col("order_date").isNull()).cast("bigint").alias("n_invalid_dates"),
