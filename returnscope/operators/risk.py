@@ -13,6 +13,10 @@ from returnscope.schema import ORG
 SIGNAL_DIMENSIONS = ("fulfilment_method", "shipping_service", "category", "region")
 MEDIUM_BAND_WIDTH = 0.20
 DEFAULT_REASON = "Elevated model-predicted risk"
+RISK_TABLE_COLUMNS = (
+    "organization_id", "order_id", "order_date", "amount", "risk_score", "risk_level", "predicted_high_risk",
+    "actual_return", "signals", "key_reason",
+)
 
 
 def display_score(score: F.Column) -> F.Column:

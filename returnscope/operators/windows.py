@@ -14,10 +14,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from returnscope.functions.columns import col_or_name
 
 
+def _sentinel(dtype: T.DataType):
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.lit("1970-01-01 00:00:00").cast(dtype)
+    return F.lit(0).cast(dtype)
+
+
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
@@ -34,36 +45,40 @@ def running_totals(
     ``order`` are broken by the order the window sees, so give a total order
     when ties matter). ``bucket`` must be non-decreasing along that order.
     With ``inclusive`` the row itself is included. NULL keys form a group.
+
+    Keys are replaced by non-null (value, is-null) pairs, so the window, the
+    per-bucket aggregate and the join back share one plain equi-key: the
+    large side keeps the window's partitioning and only the small per-bucket
+    table moves.
     """
     keys = list(keys)
+    surrogate = []
+    work = df
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        if df.schema[k].nullable:
+            work = work.withColumn(f"__kv{i}", F.coalesce(F.col(k), _sentinel(dtype))).withColumn(f"__kn{i}", F.col(k).isNull())
+            surrogate += [f"__kv{i}", f"__kn{i}"]
+        else:
+            surrogate.append(k)
+    part = [*surrogate, bucket]
     upper = 0 if inclusive else -1
-    w_in = (
-        Window.partitionBy(*keys, bucket)
-        .orderBy(*[col_or_name(o) for o in order])
-        .rowsBetween(Window.unboundedPreceding, upper)
-    )
-    within = df.select(
+    w_in = Window.partitionBy(*part).orderBy(*[col_or_name(o) for o in order]).rowsBetween(Window.unboundedPreceding, upper)
+    within = work.select(
         "*",
         *[F.coalesce(F.sum(m).over(w_in), F.lit(0).cast(df.schema[m].dataType)).alias(f"__in_{m}") for m in measures],
     )
-    per_bucket = df.groupBy(*keys, bucket).agg(*[F.sum(m).alias(f"__b_{m}") for m in measures])
-    w_b = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = work.groupBy(*part).agg(*[F.sum(m).alias(f"__b_{m}") for m in measures])
+    w_b = Window.partitionBy(*surrogate).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     earlier = per_bucket.select(
-        *[F.col(k).alias(f"__k_{k}") for k in keys],
-        F.col(bucket).alias("__k_bucket"),
+        *part,
         *[F.coalesce(F.sum(f"__b_{m}").over(w_b), F.lit(0).cast(df.schema[m].dataType)).alias(f"__p_{m}") for m in measures],
     )
-    cond = None
-    for k in keys:
-        c = within[k].eqNullSafe(earlier[f"__k_{k}"])
-        cond = c if cond is None else cond & c
-    cond = cond & (within[bucket] == earlier["__k_bucket"])
-    joined = within.join(earlier, cond, "left")
-    out = joined.select(
-        *[within[c] for c in df.columns],
+    joined = within.join(earlier, part, "left")
+    return joined.select(
+        *df.columns,
         *[(F.col(f"__in_{m}") + F.coalesce(F.col(f"__p_{m}"), F.lit(0))).alias(f"{prefix}{m}") for m in measures],
     )
-    return out
 
 
 def dense_position(

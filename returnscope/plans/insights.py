@@ -100,11 +100,13 @@ def drift_report_of(orders: DataFrame) -> DataFrame:
     )
 
 
-def drift_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Drift report per organization, also stored in the tenant result store."""
-    store = store or new_run_folder(spark, "result_store")
-    report = drift_report_of(order_level_orders(spark, root))
-    tenant_store.store_records(tenant_store.as_records(report, "drift_report", F.col(ORG)), store)
+def drift_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Drift report per organization, written once and stored in the tenant
+    result store."""
+    out = out or new_run_folder(spark, "drift_report")
+    drift_report_of(order_level_orders(spark, root)).write.mode("overwrite").parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    tenant_store.store_records(tenant_store.as_records(report, "drift_report", F.col(ORG)), f"{out}/result_store")
     return report
 
 
@@ -116,12 +118,14 @@ def order_risk_table_of(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     return risk.order_risk_table(scored, flagged, threshold)
 
 
-def order_risk_table(spark: SparkSession, root: str, store: str | None = None, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    store = store or new_run_folder(spark, "result_store")
-    table = order_risk_table_of(test_rows(spark, root), threshold)
-    records = tenant_store.as_records(table, "order_risk_result", F.col("order_id"))
-    tenant_store.store_records(records, store)
-    return table
+def order_risk_table(spark: SparkSession, root: str, out: str | None = None, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Risk table of the test orders, written once (partitioned by
+    organization) and stored per tenant in the result store."""
+    out = out or new_run_folder(spark, "order_risk_table")
+    order_risk_table_of(test_rows(spark, root), threshold).write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/table")
+    table = spark.read.parquet(f"{out}/table")
+    tenant_store.store_records(tenant_store.as_records(table, "order_risk_result", F.col("order_id")), f"{out}/result_store")
+    return table.select(*risk.RISK_TABLE_COLUMNS)
 
 
 def risk_level_counts(spark: SparkSession, root: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
