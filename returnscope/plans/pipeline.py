@@ -171,10 +171,7 @@ def offline_export_report(spark: SparkSession, root: str, out: str | None = None
     exposure = evaluate.financial_exposure(scored, t)
     finding = diagnosis.top_finding(diagnosis.segment_diagnosis(scored.withColumnRenamed("y", "return_event")))
     advice = diagnosis.finding_recommendations(finding)
-    importance = spark.createDataFrame(
-        [r for m in models for r in models_op.importance_rows(m)],
-        "organization_id string, model_name string, rank int, feature string, weight double, direction string",
-    ).groupBy(ORG).agg(F.array_sort(F.collect_list(F.struct("rank", "feature", "weight", "direction"))).alias("feature_importance"))
+    importance = models_op.feature_importance(models_op.feature_weights(spark, models)).groupBy(ORG).agg(F.array_sort(F.collect_list(F.struct("rank", "feature", "weight", "direction"))).alias("feature_importance"))
     doc = (
         thresholds.select(ORG, F.struct("run_id", "model_name", "threshold", "validation_auc", "n_train_rows").alias("model"))
         .join(capabilities, ORG, "left")

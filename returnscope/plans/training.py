@@ -136,10 +136,7 @@ def score_orders(spark: SparkSession, root: str, out: str | None = None) -> Data
 def feature_importance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or new_run_folder(spark, "training")
     models, _ = train(_orders(spark, root), out)
-    rows = [r for m in models for r in model.importance_rows(m)]
-    return spark.createDataFrame(
-        rows, "organization_id string, model_name string, rank int, feature string, weight double, direction string"
-    )
+    return model.feature_importance(model.feature_weights(spark, models))
 
 
 def order_explanations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
