@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.operators import claims
-from returnscope.plans.orders import order_level_orders
+from returnscope.plans.orders import stored_orders
 from returnscope.schema import ORG
 from returnscope.session import new_run_folder
 from returnscope.sources import tenant_store
@@ -63,7 +63,7 @@ def claim_review_batch(spark: SparkSession, root: str, store: str | None = None)
 
 
 def claim_customer_return_history(spark: SparkSession, root: str) -> DataFrame:
-    return claims.claim_customer_return_history(read_table(spark, root, "return_claims"), order_level_orders(spark, root))
+    return claims.claim_customer_return_history(read_table(spark, root, "return_claims"), stored_orders(spark, root))
 
 
 def tenant_store_state(spark: SparkSession, root: str) -> DataFrame:

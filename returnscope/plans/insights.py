@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from returnscope.functions.columns import join_null_safe
 from returnscope.operators import diagnosis, drift, quality, risk
 from returnscope.plans.modeling import DEFAULT_THRESHOLD, scored_rows, split_orders, test_rows
-from returnscope.plans.orders import order_level_orders
+from returnscope.plans.orders import order_level_orders, stored_orders
 from returnscope.schema import DIAGNOSIS_DIMENSIONS, ORG
 from returnscope.session import new_run_folder
 from returnscope.sources import tenant_store
@@ -71,27 +71,32 @@ def before_after_verification(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_rate_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.return_rate_drift(split_attribute_rows(order_level_orders(spark, root)))
+    return drift.return_rate_drift(split_attribute_rows(stored_orders(spark, root)))
 
 
 def amount_distribution_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.amount_distribution_drift(split_attribute_rows(order_level_orders(spark, root)))
+    return drift.amount_distribution_drift(split_attribute_rows(stored_orders(spark, root)))
 
 
 def amount_drift_approximate(spark: SparkSession, root: str) -> DataFrame:
-    return drift.amount_distribution_drift(split_attribute_rows(order_level_orders(spark, root)), approximate=True)
+    return drift.amount_distribution_drift(split_attribute_rows(stored_orders(spark, root)), approximate=True)
 
 
 def categorical_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.categorical_drift(split_attribute_rows(order_level_orders(spark, root)))
+    return drift.categorical_drift(split_attribute_rows(stored_orders(spark, root)))
 
 
 def missingness_drift(spark: SparkSession, root: str) -> DataFrame:
-    return drift.missingness_drift(split_attribute_rows(order_level_orders(spark, root)))
+    return drift.missingness_drift(split_attribute_rows(stored_orders(spark, root)))
 
 
-def drift_report_of(orders: DataFrame) -> DataFrame:
+def drift_report_of(orders: DataFrame, out: str | None = None) -> DataFrame:
+    """All drift signals; the split rows are written once under ``out`` when
+    given, since the four signals each read them."""
     rows = split_attribute_rows(orders)
+    if out is not None:
+        rows.write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/split_rows")
+        rows = orders.sparkSession.read.parquet(f"{out}/split_rows")
     return drift.drift_report(
         drift.return_rate_drift(rows),
         drift.amount_distribution_drift(rows),
@@ -104,7 +109,7 @@ def drift_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Drift report per organization, written once and stored in the tenant
     result store."""
     out = out or new_run_folder(spark, "drift_report")
-    drift_report_of(order_level_orders(spark, root)).write.mode("overwrite").parquet(f"{out}/report")
+    drift_report_of(stored_orders(spark, root, out), out).write.mode("overwrite").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
     tenant_store.store_records(tenant_store.as_records(report, "drift_report", F.col(ORG)), f"{out}/result_store")
     return report

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from returnscope.functions.columns import join_null_safe
 from returnscope.operators import evaluate, features, quality, split
-from returnscope.plans.orders import order_level_orders
+from returnscope.plans.orders import order_level_orders, stored_orders
 from returnscope.schema import ORG
 
 DEFAULT_THRESHOLD = 0.30
@@ -40,7 +40,7 @@ def scored_rows(orders: DataFrame, part: str, scores: DataFrame | None = None) -
 
 
 def test_rows(spark: SparkSession, root: str) -> DataFrame:
-    return scored_rows(order_level_orders(spark, root), "test")
+    return scored_rows(stored_orders(spark, root), "test")
 
 
 # --- registered jobs -------------------------------------------------------
@@ -51,11 +51,11 @@ def label_known_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def historical_return_rates(spark: SparkSession, root: str) -> DataFrame:
-    return features.historical_return_rates(features.label_known_time(order_level_orders(spark, root)))
+    return features.historical_return_rates(features.label_known_time(stored_orders(spark, root)))
 
 
 def prior_order_history(spark: SparkSession, root: str) -> DataFrame:
-    return features.prior_order_history(order_level_orders(spark, root))
+    return features.prior_order_history(stored_orders(spark, root))
 
 
 def order_calendar_amount_features(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +63,7 @@ def order_calendar_amount_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leakage_safe_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.leakage_safe_features(order_level_orders(spark, root))
+    return features.leakage_safe_features(stored_orders(spark, root))
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
@@ -71,11 +71,11 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate.ranking_metrics(scored_rows(order_level_orders(spark, root), "validation"))
+    return evaluate.ranking_metrics(scored_rows(stored_orders(spark, root), "validation"))
 
 
 def decision_threshold_selection(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate.decision_threshold_selection(scored_rows(order_level_orders(spark, root), "validation"))
+    return evaluate.decision_threshold_selection(scored_rows(stored_orders(spark, root), "validation"))
 
 
 def confusion_counts(spark: SparkSession, root: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -66,7 +66,7 @@ def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out
     table = order_risk_table_of(scored, t)
     tenant_store.store_records(tenant_store.as_records(table, "order_risk_result", F.col("order_id")), store)
     bands = risk.risk_level_counts(table)
-    drift = drift_report_of(orders.filter(F.col(ORG).isin(ready)))
+    drift = drift_report_of(orders.filter(F.col(ORG).isin(ready)), out)
     parts = thresholds.join(ledger, "run_id", "left").select(
         ORG, F.struct("run_id", "model_name", "threshold", "validation_auc", "n_train_rows", "version", "label").alias("model")
     )

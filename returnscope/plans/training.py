@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from returnscope.functions.columns import join_null_safe
 from returnscope.operators import dedup, features, model, quality, rollup
 from returnscope.plans.modeling import split_orders
-from returnscope.plans.orders import raw_row_counts
+from returnscope.plans.orders import raw_row_counts, stored_orders
 from returnscope.schema import ORG
 from returnscope.session import new_run_folder
 from returnscope.sources.tables import order_lines, read_table
@@ -84,7 +84,7 @@ def model_version_ledger_of(runs: DataFrame) -> DataFrame:
 
 
 def _orders(spark: SparkSession, root: str) -> DataFrame:
-    return rollup.order_level_rollup(dedup.exact_duplicate_drop(order_lines(spark, root)))
+    return stored_orders(spark, root)
 
 
 # --- registered jobs -------------------------------------------------------
