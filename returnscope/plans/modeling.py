@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from returnscope.functions.columns import join_null_safe
 from returnscope.operators import evaluate, features, quality, split
 from returnscope.plans.orders import order_level_orders, stored_orders
+from returnscope.session import new_run_folder
 from returnscope.schema import ORG
 
 DEFAULT_THRESHOLD = 0.30
@@ -39,8 +40,16 @@ def scored_rows(orders: DataFrame, part: str, scores: DataFrame | None = None) -
     return join_null_safe(joined, orders.select(*keys, *ORDER_ATTRIBUTES), keys, "left")
 
 
+def stored_scored_rows(spark: SparkSession, root: str, part: str, out: str | None = None) -> DataFrame:
+    """Scored rows of one split part, written once: every evaluation reads
+    them in several branches (histograms, totals, running sums)."""
+    out = out or new_run_folder(spark, f"scored_{part}")
+    scored_rows(stored_orders(spark, root, out), part).write.mode("overwrite").parquet(f"{out}/scored")
+    return spark.read.parquet(f"{out}/scored")
+
+
 def test_rows(spark: SparkSession, root: str) -> DataFrame:
-    return scored_rows(stored_orders(spark, root), "test")
+    return stored_scored_rows(spark, root, "test")
 
 
 # --- registered jobs -------------------------------------------------------
@@ -71,11 +80,11 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_ranking_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate.ranking_metrics(scored_rows(stored_orders(spark, root), "validation"))
+    return evaluate.ranking_metrics(stored_scored_rows(spark, root, "validation"))
 
 
 def decision_threshold_selection(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate.decision_threshold_selection(scored_rows(stored_orders(spark, root), "validation"))
+    return evaluate.decision_threshold_selection(stored_scored_rows(spark, root, "validation"))
 
 
 def confusion_counts(spark: SparkSession, root: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

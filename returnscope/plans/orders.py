@@ -27,12 +27,12 @@ def order_level_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Order-level orders written once (partitioned by organization) and read
-    back. Jobs that use the orders in several branches start from this, so
-    the raw lines are de-duplicated and rolled up once, not once per branch
-    (branches prune different columns, which defeats exchange reuse)."""
+    """Order-level orders written once and read back. Jobs that use the
+    orders in several branches start from this, so the raw lines are
+    de-duplicated and rolled up once, not once per branch (branches prune
+    different columns, which defeats exchange reuse)."""
     out = out or new_run_folder(spark, "orders")
-    order_level_orders(spark, root).write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/orders")
+    order_level_orders(spark, root).write.mode("overwrite").parquet(f"{out}/orders")
     return spark.read.parquet(f"{out}/orders")
 
 
