@@ -47,7 +47,7 @@ def confusion_counts(scored: DataFrame, threshold, keys: Sequence[str] = (ORG,))
     )
 
 
-def _metric_columns(include_rates: bool = False) -> list:
+def metric_columns(include_rates: bool = False) -> list:
     tp, fp, tn, fn = (F.col(c) for c in ("tp", "fp", "tn", "fn"))
     precision = ratio(tp, tp + fp)
     recall = ratio(tp, tp + fn)
@@ -65,7 +65,7 @@ def _metric_columns(include_rates: bool = False) -> list:
 def classification_metrics(confusion: DataFrame, threshold) -> DataFrame:
     """Precision, recall, F1, FPR, FNR with NULL (and a false flag) when undefined.
     ``threshold`` is a number or the name of a threshold column."""
-    m = confusion.select("*", *_metric_columns(include_rates=True))
+    m = confusion.select("*", *metric_columns(include_rates=True))
     t = F.col(threshold) if isinstance(threshold, str) else F.lit(float(threshold))
     return m.select(
         ORG,
@@ -123,7 +123,7 @@ def confusion_at_thresholds(scored: DataFrame, thresholds: Sequence[float], keys
 
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
     counts = confusion_at_thresholds(scored, thresholds)
-    return counts.select(ORG, "threshold", "tp", "fp", "tn", "fn", *_metric_columns())
+    return counts.select(ORG, "threshold", "tp", "fp", "tn", "fn", *metric_columns())
 
 
 def decision_threshold_selection(

@@ -32,8 +32,7 @@ MERCHANT_MIN_HISTORY_DAYS = 90
 
 
 def _ts(value) -> F.Column:
-    if isinstance(value, str):
-        return F.lit(value).cast("timestamp")
+    """A timestamp literal from a datetime or an ISO text."""
     return F.lit(value).cast("timestamp")
 
 

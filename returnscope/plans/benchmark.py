@@ -49,7 +49,7 @@ def diagnosis_benchmark_of(splits: DataFrame, detection: DataFrame, seed: int =
     counts = evaluate.confusion_counts(scored, 0.5, keys=("split",))
     metrics = counts.select(
         "split", F.col("n").alias("n_scenarios"), "tp", "fp", "tn", "fn",
-        *[c for c in evaluate._metric_columns()],
+        *evaluate.metric_columns(),
     )
     intervals = evaluate.bootstrap_precision_recall(counts, key="split", seed=seed)
     return metrics.join(intervals, "split", "left"), detail

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from returnscope.functions.columns import join_null_safe
 from returnscope.operators import diagnosis, drift, quality, risk
-from returnscope.plans.modeling import DEFAULT_THRESHOLD, scored_rows, split_orders, test_rows
+from returnscope.plans.modeling import DEFAULT_THRESHOLD, split_orders, test_rows
 from returnscope.plans.orders import order_level_orders, stored_orders
 from returnscope.schema import DIAGNOSIS_DIMENSIONS, ORG
 from returnscope.session import new_run_folder
@@ -136,5 +136,3 @@ def order_risk_table(spark: SparkSession, root: str, out: str | None = None, thr
 def risk_level_counts(spark: SparkSession, root: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     return risk.risk_level_counts(order_risk_table_of(test_rows(spark, root), threshold))
 
-
-__all__ = ["scored_rows"]
