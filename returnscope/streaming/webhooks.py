@@ -176,27 +176,40 @@ _STATEFUL_OUT = T.StructType(
 )
 
 
-def _label_retries(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (organization, event id): first valid delivery ever is processed,
-    every later one a duplicate. The seen flag lives in the state store."""
-    frames = [b for b in batches]
-    pdf = pd.concat(frames, ignore_index=True).sort_values("delivery_id", kind="stable")
-    seen = bool(state.get[0]) if state.exists else False
-    statuses = []
-    for _ in range(len(pdf)):
-        statuses.append("duplicate" if seen else "processed")
-        seen = True
-    state.update((True,))
-    pdf = pdf.assign(status=statuses)
-    yield pdf[[f.name for f in _STATEFUL_OUT.fields]]
-
-
-def streaming_event_log(stream: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _retry_labeller(state_ttl_ms: int | None):
+    """State function per (organization, event id): the first valid delivery
+    ever is processed, every later one a duplicate. The seen flag lives in
+    the state store; with a TTL, an id idle for longer is forgotten."""
+
+    def label(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [b for b in batches]
+        pdf = pd.concat(frames, ignore_index=True).sort_values("delivery_id", kind="stable")
+        seen = bool(state.get[0]) if state.exists else False
+        statuses = []
+        for _ in range(len(pdf)):
+            statuses.append("duplicate" if seen else "processed")
+            seen = True
+        state.update((True,))
+        if state_ttl_ms is not None:
+            state.setTimeoutDuration(state_ttl_ms)
+        pdf = pdf.assign(status=statuses)
+        yield pdf[[f.name for f in _STATEFUL_OUT.fields]]
+
+    return label
+
+
+def streaming_event_log(stream: DataFrame, sources: DataFrame, state_ttl_ms: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Streaming event log and quarantine from a stream of deliveries.
 
     Valid deliveries with an event id go through a keyed state store
     (``applyInPandasWithState``); rejected deliveries and id-less events
-    need no state and are unioned back.
+    need no state and are unioned back. By default an id is remembered
+    forever (exactly once per organization); ``state_ttl_ms`` bounds the
+    state by forgetting ids idle for longer (a retry after that is processed
+    again).
     """
     prepared = prepared_deliveries(stream, sources)
     logged = prepared.filter(F.col("quarantine_reason").isNull())
@@ -205,8 +218,9 @@ def streaming_event_log(stream: DataFrame, sources: DataFrame) -> tuple[DataFram
         "status", F.when(~F.col("signature_valid"), F.lit("rejected")).otherwise(F.lit("processed"))
     )
     cols = [f.name for f in _STATEFUL_OUT.fields if f.name != "status"]
+    timeout = GroupStateTimeout.NoTimeout if state_ttl_ms is None else GroupStateTimeout.ProcessingTimeTimeout
     stateful = keyed.select(*cols).groupBy(ORG, "event_id").applyInPandasWithState(
-        _label_retries, _STATEFUL_OUT, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _retry_labeller(state_ttl_ms), _STATEFUL_OUT, _STATE_SCHEMA, "append", timeout
     )
     log = stateful.unionByName(stateless.select(*[f.name for f in _STATEFUL_OUT.fields]))
     quarantined = prepared.filter(F.col("quarantine_reason").isNotNull()).select(
@@ -223,6 +237,7 @@ def run_webhook_ingest(
     *,
     glob: str | None = None,
     files_per_trigger: int | None = None,
+    state_ttl_ms: int | None = None,
 ) -> None:
     """Stream landed delivery files to the event log (partitioned by
     organization) and the quarantine, with checkpoints; returns when every
@@ -234,7 +249,7 @@ def run_webhook_ingest(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(landing)
-    log, quarantined = streaming_event_log(stream, sources)
+    log, quarantined = streaming_event_log(stream, sources, state_ttl_ms)
     q1 = (
         log.writeStream.format("parquet")
         .option("checkpointLocation", f"{out}/_checkpoints/log")
