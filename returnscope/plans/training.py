@@ -34,12 +34,19 @@ def training_table(orders: DataFrame, path: str) -> DataFrame:
 COMPARE_TREES = False
 
 
-def train(orders: DataFrame, out: str, organizations: list[str] | None = None, include_trees: bool = COMPARE_TREES) -> tuple[list[model.TenantModel], DataFrame]:
+def train(
+    orders: DataFrame,
+    out: str,
+    organizations: list[str] | None = None,
+    include_trees: bool = COMPARE_TREES,
+    tree_rounds: int = model.TREE_ROUNDS,
+) -> tuple[list[model.TenantModel], DataFrame]:
+    """Write the feature table, then fit every (or the given) organization."""
     data = training_table(orders, f"{out}/training_table")
     numeric = features.feature_columns(data.drop("split"))
     if organizations is None:
         organizations = sorted(r[0] for r in data.select(ORG).distinct().collect())
-    return model.fit_tenants(data, organizations, numeric, include_trees), data
+    return model.fit_tenants(data, organizations, numeric, include_trees, tree_rounds=tree_rounds), data
 
 
 def ledger_rows(spark: SparkSession, models: list[model.TenantModel], scopes: dict[str, str] | None = None) -> DataFrame:

@@ -83,6 +83,15 @@ def test_model_learns_and_ignores_test_labels(spark):
     assert len(top) == 10 and all(t[5] in ("increases risk", "decreases risk") for t in top)
 
 
+def test_tree_comparison_picks_by_validation_auc(spark, tmp_path):
+    models, _ = training.train(synthetic_orders(spark, n=300), str(tmp_path), include_trees=True, tree_rounds=5)
+    m = models[0]
+    assert set(m.validation_auc) == {model.LOGISTIC, model.TREES}
+    best = max(m.validation_auc, key=lambda k: (round(m.validation_auc[k], 4), k == model.LOGISTIC))
+    assert m.model_name == best
+    assert len(model.importance_rows(m)) == 10
+
+
 def test_organization_run_completes_for_ready_tenant(spark, tmp_path):
     orders = synthetic_orders(spark).unionByName(synthetic_orders(spark, org="org_small", n=40, seed=5))
     root = tmp_path / "tables"
