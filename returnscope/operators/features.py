@@ -121,7 +121,7 @@ def prior_order_history(orders: DataFrame, dims: Sequence[str] = ("customer_id",
     long = base.select(ORG, "order_id", "order_date", "amt", _dimension_rows(base, dims, False).alias("d")).select(
         ORG, "order_id", "order_date", "amt", "d.dimension", "d.value",
         F.lit(1).cast("bigint").alias("one"),
-        F.date_trunc("day", F.col("order_date").cast("timestamp")).alias("bucket"),
+        F.date_trunc("hour", F.col("order_date").cast("timestamp")).alias("bucket"),
     )
     valued = running_totals(
         long.filter(F.col("value").isNotNull()),

@@ -1,7 +1,7 @@
 """Temporal train / validation / test split per organization.
 
 The position of an order is its rank by (order_date, order_id) within its
-organization. It is computed with day-bucketed running counts, so the
+organization. It is computed with hour-bucketed running counts, so the
 largest tenant is never sorted in a single task.
 """
 
@@ -22,9 +22,9 @@ def temporal_split(supervised: DataFrame, train_tenths: int = TRAIN_FRACTION_TEN
     """Add ``position`` (1-based) and ``split``: the first floor(0.6 n) orders
     are train, up to floor(0.8 n) validation, the rest test."""
     rows = supervised.filter(F.col("return_event").isNotNull() & F.col("order_date").isNotNull()).withColumn(
-        "__day", F.date_trunc("day", F.col("order_date").cast("timestamp"))
+        "__hour", F.date_trunc("hour", F.col("order_date").cast("timestamp"))
     )
-    ranked = dense_position(rows, [ORG], "__day", [F.col("order_date"), F.col("order_id").asc_nulls_first()])
+    ranked = dense_position(rows, [ORG], "__hour", [F.col("order_date"), F.col("order_id").asc_nulls_first()])
     sizes = rows.groupBy(ORG).agg(F.count(F.lit(1)).cast("bigint").alias("__n"))
     n = F.col("__n")
     split = (
@@ -32,4 +32,4 @@ def temporal_split(supervised: DataFrame, train_tenths: int = TRAIN_FRACTION_TEN
         .when(F.col("position") <= floor_div(n * validation_end_tenths, 10), F.lit("validation"))
         .otherwise(F.lit("test"))
     )
-    return ranked.join(sizes, ORG, "left").withColumn("split", split).drop("__day", "__n")
+    return ranked.join(sizes, ORG, "left").withColumn("split", split).drop("__hour", "__n")
