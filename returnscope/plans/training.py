@@ -15,9 +15,6 @@ from returnscope.schema import ORG
 from returnscope.session import new_run_folder
 from returnscope.sources.tables import order_lines, read_table
 
-LEDGER_COLUMNS = ("organization_id", "run_id", "trained_at", "model_scope", "model_name", "n_train_rows", "feature_names", "threshold", "is_synthetic_demo", "validation_auc")
-
-
 def training_table(orders: DataFrame, path: str) -> DataFrame:
     """Feature rows with their split, written once partitioned by
     organization (every per-tenant fit then reads only its partition)."""
