@@ -47,7 +47,7 @@ def ingest_generic_exports(spark: SparkSession, root: str, out: str | None = Non
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ORG, "file_id").parquet(f"{out}/canonical")
     stored = spark.read.parquet(f"{out}/canonical")
     exports.export_capabilities(lines, sources, mapping, stored).write.mode("overwrite").parquet(f"{out}/capabilities")
-    return stored.select(ORG, "file_id", "line_no", *CANONICAL_FIELDS)
+    return stored.select(ORG, F.col("file_id").cast("bigint").alias("file_id"), "line_no", *CANONICAL_FIELDS)
 
 
 def export_capabilities(spark: SparkSession, root: str) -> DataFrame:

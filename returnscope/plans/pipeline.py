@@ -130,7 +130,7 @@ def organization_risk_run(spark: SparkSession, root: str, out: str | None = None
     stored = spark.read.json(f"{out}/documents")
     tenant_store.store_records(
         stored.select(ORG, F.lit("organization_run").alias("kind"), F.col(ORG).alias("record_id"), F.col("document").alias("value"),
-                      F.current_timestamp().cast("timestamp_ntz").alias("written_at")),
+                      F.current_timestamp().alias("written_at")),
         store,
     )
     return stored.select(*DOCUMENT_COLUMNS)

@@ -51,7 +51,7 @@ def ledger_rows(spark: SparkSession, models: list[model.TenantModel], scopes: di
         [
             T.StructField("organization_id", T.StringType()),
             T.StructField("run_id", T.StringType()),
-            T.StructField("trained_at", T.TimestampNTZType()),
+            T.StructField("trained_at", T.TimestampType()),
             T.StructField("model_scope", T.StringType()),
             T.StructField("model_name", T.StringType()),
             T.StructField("n_train_rows", T.LongType()),

@@ -34,7 +34,7 @@ def committed_marks(spark: SparkSession, state: str) -> tuple[DataFrame | None,
 def rows_after_marks(lines: DataFrame, marks: DataFrame | None, since=DEFAULT_SINCE) -> DataFrame:
     """Rows strictly newer than their organization's mark (``since`` when the
     organization has none); rows without an order date never qualify."""
-    start = F.lit(since).cast("timestamp_ntz")
+    start = F.lit(since).cast("timestamp")
     if marks is None:
         return lines.filter(F.col("order_date") > start)
     m = marks.select(F.col(ORG).alias("__org"), F.col("high_water_mark").alias("__mark"))

@@ -35,7 +35,7 @@ def status_to_return(status: F.Column) -> F.Column:
 
 def ingest_marketplace(report: DataFrame, sources: DataFrame) -> DataFrame:
     org = sources.select("data_source_id", ORG)
-    date = F.try_to_timestamp(F.col("date"), F.lit("MM-dd-yy")).cast("timestamp_ntz")
+    date = F.try_to_timestamp(F.col("date"), F.lit("MM-dd-yy"))
     return report.join(org, "data_source_id", "left").select(
         ORG,
         F.col("order_id"),

@@ -40,7 +40,7 @@ def payment_orders(pages: DataFrame, sources: DataFrame) -> DataFrame:
     return items.select(
         ORG,
         F.col("item.id").alias("order_id"),
-        F.timestamp_seconds(F.col("item.created_at")).cast("timestamp_ntz").alias("order_date"),
+        F.timestamp_seconds(F.col("item.created_at")).alias("order_date"),
         (F.col("item.amount") / F.lit(100.0)).cast("double").alias("amount"),
         notes["category"].alias("category"),
         notes["region"].alias("region"),

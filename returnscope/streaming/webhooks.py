@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from returnscope.schema import ORG
+from returnscope.sources.tables import as_instants
 
 WEBHOOK_KIND = "payment_webhook"
 HMAC_BLOCK_BYTES = 64
@@ -36,8 +37,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("organization_id", T.StringType()),
         T.StructField("event_id", T.StringType()),
         T.StructField("event_type", T.StringType()),
-        T.StructField("occurred_at", T.TimestampNTZType()),
-        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("occurred_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
         T.StructField("status", T.StringType()),
         T.StructField("payload_keys", T.ArrayType(T.StringType())),
     ]
@@ -112,7 +113,7 @@ def parse_body(checked: DataFrame) -> DataFrame:
         parseable.alias("parseable"),
         F.when(parseable, F.try_variant_get(F.col("__v"), "$.id", "string")).alias("event_id"),
         F.coalesce(F.when(parseable, F.try_variant_get(F.col("__v"), "$.event", "string")), F.lit("unknown")).alias("event_type"),
-        F.when(parseable, F.timestamp_seconds(created).cast("timestamp_ntz")).alias("occurred_at"),
+        F.when(parseable, F.timestamp_seconds(created)).alias("occurred_at"),
         F.when(parseable, F.json_object_keys(F.col("body"))).alias("payload_keys"),
         F.when(parseable, F.try_variant_get(F.col("__v"), "$.payload.refund.entity.payment_id", "string")).alias("__refund_pid"),
         F.when(parseable, F.try_variant_get(F.col("__v"), "$.payload.payment.entity.id", "string")).alias("__payment_pid"),
@@ -248,7 +249,8 @@ def run_webhook_ingest(
         reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(landing)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    stream = as_instants(reader.parquet(landing))
     log, quarantined = streaming_event_log(stream, sources, state_ttl_ms)
     q1 = (
         log.writeStream.format("parquet")
