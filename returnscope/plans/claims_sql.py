@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for claims, the result store and the
+"""SQL statements (DuckDB dialect) for claims, the result store and the
 diagnosis benchmark."""
 
 from returnscope.plans.orders_sql import ROLLUP_CTES

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest and webhook jobs."""
+"""SQL statements (DuckDB dialect) for the ingest and webhook jobs."""
 
 REFUNDED_PAYMENT_IDS_SQL = """
 SELECT DISTINCT s.organization_id, it.payment_id

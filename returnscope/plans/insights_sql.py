@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for diagnosis, drift and the risk table."""
+"""SQL statements (DuckDB dialect) for diagnosis, drift and the risk table."""
 
 from returnscope.plans.modeling_sql import SPLIT_CTE, scored_ctes
 from returnscope.plans.orders_sql import ROLLUP_CTES

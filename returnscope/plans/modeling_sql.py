@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature, split and evaluation jobs.
+"""SQL statements (DuckDB dialect) for the feature, split and evaluation jobs.
 
 The as-of features are stated as brute-force range joins (every pair of
 orders compared), an independent statement of "labels known strictly

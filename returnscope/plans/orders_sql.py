@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the order-quality jobs return.
+"""SQL statements (DuckDB dialect) stating what the order-quality jobs return.
 
 Each constant runs over the landed tables registered as views under their
 table names. The tests compare the Spark jobs with these statements.
