@@ -4,49 +4,49 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
-#: A run of white space and the word after it. Byte-level BPE never joins what such
-#: runs separate, so the ids of a text are those of its units in a row.
-UNIT = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+#: A single line break, a run of white space and the word after it, or what follows a letter from a full stop or comma on.
+#: Byte-level BPE never joins two such units, so the ids of a text are those of its units in a row.
+UNIT = re.compile(
+    r"\n(?=[^ \t\n\r])|[ \t\n\r]*[^ \t\n\r.,]+(?:(?<![0-9A-Za-zÀ-ÖØ-öø-ÿ])[.,][^ \t\n\r]*)?|[ \t\n\r]*[.,][^ \t\n\r]*|[ \t\n\r]+"
+)
 #: Other white space, next to which the split pattern looks further than a unit.
 OTHER_SPACE = re.compile("[\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_UNITS, CACHED_LENGTH = 400_000, 40
+CACHED_UNITS, CACHED_LENGTH = 1_000_000, 40
 
 
-class IdEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of units it has met."""
+class IdEncoder(dict[str, bytes]):
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of the units it has met."""
 
     def __init__(self, definition: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_buffer(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        self.model = self.tokenizer.model
+        self.spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, unit: str) -> bytes:
+        if unit.removeprefix(" ").isalpha():  # one word needs no splitting, and the model alone is quicker
+            spelled = unit.replace(" ", "Ġ") if unit.isascii() else self.spelled(unit)[0][0]
+            found = [token.id for token in self.model.tokenize(spelled)]
+        else:
+            found = self.tokenizer.encode(unit, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}I", *found)
+        if len(unit) <= CACHED_LENGTH:
+            self[unit] = ids
+        return ids
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if not text.isascii() and OTHER_SPACE.search(text) or "\x0b" in text or "\x0c" in text:
-            return self._encode([text])[0]
-        units, known = UNIT.findall(text), self.known
-        new = [u for u in set(units) if u not in known]
-        if new:
-            if len(known) + len(new) > CACHED_UNITS:
-                known.clear()
-                new = list(set(units))
-            known.update(zip(new, self._encode(new), strict=True))
-        ids = b"".join(map(known.__getitem__, units))
-        for unit in new:
-            if len(unit) > CACHED_LENGTH:
-                del known[unit]
-        return ids
+        if len(self) > CACHED_UNITS:
+            self.clear()
+        if OTHER_SPACE.search(text):
+            return self.__missing__(text)
+        return b"".join(map(self.__getitem__, UNIT.findall(text)))
 
 
 @lru_cache(maxsize=1)
