@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from returnscope.llm.storage import open_filesystem
+from returnscope.llm.storage import open_filesystem, saved
 from returnscope.llm.tokens import id_encoder, read_definition
 
 MAGIC = b"TOKDOCS1"
@@ -100,8 +100,9 @@ def write_token_files(
     def sample(texts: pd.Series) -> pd.Series:
         return pd.Series([serialized(t)[1] for t in texts])
 
-    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(sample_documents).select(sample("text").alias("ids"))
-    trained = train_dictionary([bytes(r.ids) for r in chosen.collect()], dictionary_bytes)
+    # Saved first, as Spark sorts the whole table for a limit below a Python function.
+    chosen = saved(rows.orderBy(F.xxhash64("id"), "id").limit(sample_documents))
+    trained = train_dictionary([bytes(r.ids) for r in chosen.select(sample("text").alias("ids")).collect()], dictionary_bytes)
     files, path = open_filesystem(folder)
     files.create_dir(path, recursive=True)
     with files.open_output_stream(f"{path}/dictionary") as file:
@@ -111,17 +112,14 @@ def write_token_files(
     def encode(frames):
         compress = _codec(dictionary.value)[0].compress
         for frame in frames:
-            pairs = [serialized(t) for t in frame["text"]]
-            shard = np.searchsorted(bounds, frame["id"].fillna(-np.inf).to_numpy(float), side="right")
-            yield pd.DataFrame(
-                {
-                    "shard": shard.astype(np.int32),
-                    "id": frame["id"],
-                    "tokens": [len(a) // 4 for a, _ in pairs],
-                    "crc": [zlib.crc32(a) for a, _ in pairs],
-                    "frame": [compress(b) for _, b in pairs],
-                }
-            )
+            tokens, crc, packed = [], [], []
+            for text in frame["text"]:
+                ids, short = serialized(text)
+                tokens.append(len(ids) // 4)
+                crc.append(zlib.crc32(ids))
+                packed.append(compress(short))
+            shard = np.searchsorted(bounds, frame["id"].fillna(-np.inf).to_numpy(float), side="right").astype(np.int32)
+            yield pd.DataFrame({"shard": shard, "id": frame["id"], "tokens": tokens, "crc": crc, "frame": packed})
 
     def write(frames):
         shard, file, index, name = None, None, [], ""
