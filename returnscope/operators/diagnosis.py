@@ -185,25 +185,24 @@ def segment_before_counts(rows: DataFrame, finding: DataFrame, min_n: int = MIN_
 def before_after_verification(
     rows: DataFrame,
     interventions: DataFrame,
-    attribute_columns: Sequence[str],
     min_side: int = MIN_BEFORE_AFTER_SIDE,
     alpha: float = SIGNIFICANCE,
 ) -> DataFrame:
     """Return rate of each intervention's segment before vs after its start.
 
-    ``rows`` are labelled orders; an intervention names a column (any of
-    ``attribute_columns``) and a value. Orders meet only the interventions
-    of their own organization (a small broadcast table), and the column is
-    looked up by name from a map of the order's attributes.
+    ``rows`` are labelled orders; an intervention names any of their columns and
+    a value. Each order has one row for every column that an intervention names, and
+    meets only the interventions of its organization, column and value.
     """
-    attrs = F.create_map(*[x for c in attribute_columns for x in (F.lit(c), F.col(c).cast("string"))])
-    orders = rows.filter(F.col("return_event").isNotNull()).select(
-        ORG, "order_date", F.col("return_event").cast("int").alias("__y"), attrs.alias("__attrs")
-    )
     iv = interventions.select("intervention_id", ORG, "dimension", "segment_value", "started_at")
-    matched = orders.join(F.broadcast(iv), ORG, "inner").filter(
-        F.element_at(F.col("__attrs"), F.col("dimension")) == F.col("segment_value")
+    named = iv.select("dimension").distinct().where(F.col("dimension").isin(rows.columns)).collect()
+    columns = sorted(r["dimension"] for r in named)  # as many as an order has columns, at most
+    pairs = [F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("segment_value")) for c in columns]
+    pairs = pairs or [F.struct(F.lit("").alias("dimension"), F.lit(None).cast("string").alias("segment_value"))]
+    orders = rows.filter(F.col("return_event").isNotNull()).select(
+        ORG, "order_date", F.col("return_event").cast("int").alias("__y"), F.inline(F.array(*pairs))
     )
+    matched = orders.join(iv, [ORG, "dimension", "segment_value"])
     before = F.col("order_date") < F.col("started_at")
     after = F.col("order_date") >= F.col("started_at")
     counts = matched.groupBy("intervention_id").agg(

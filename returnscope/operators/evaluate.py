@@ -154,7 +154,7 @@ def decision_threshold_selection(
     order = Window.partitionBy(ORG).orderBy(
         F.col("f1").desc(),
         (F.col("precision") + F.col("recall")).desc(),
-        F.abs(F.col("threshold") - F.lit(0.5)).asc(),
+        F.round(F.abs(F.col("threshold") - F.lit(0.5)), 9).asc(),  # 0.3 and 0.7 are equally far
         F.col("threshold").asc(),
     )
     best = pool.withColumn("__r", F.row_number().over(order)).filter(F.col("__r") == 1)

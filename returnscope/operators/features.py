@@ -173,8 +173,7 @@ def leakage_safe_features(orders: DataFrame) -> DataFrame:
     return rates and counts for six dimensions, prior order counts and mean
     amounts per customer and product. The categorical attributes are kept as
     text for the model's one-hot encoder, which is fitted on the training
-    split only. Outcome fields and review text never enter; ``return_event``
-    is carried separately as the label.
+    split only. Outcome fields and review text never enter.
     """
     known = label_known_time(orders)
     base = order_calendar_amount_features(orders)
@@ -187,7 +186,6 @@ def leakage_safe_features(orders: DataFrame) -> DataFrame:
     )
     cats = orders.filter(F.col("order_date").isNotNull()).select(
         ORG, "order_id", "order_date", "category", "fulfilment_method", "shipping_service", "region", "payment_status",
-        "return_event",
     )
     keys = [ORG, "order_id"]
     out = join_null_safe(cats, base, keys, "left")
@@ -201,7 +199,7 @@ def leakage_safe_features(orders: DataFrame) -> DataFrame:
 
 def feature_columns(features: DataFrame) -> list[str]:
     """Numeric model inputs of a ``leakage_safe_features`` frame."""
-    skip = {ORG, "order_id", "order_date", "return_event", "category", "fulfilment_method", "shipping_service", "region", "payment_status"}
+    skip = {ORG, "order_id", "order_date", "category", "fulfilment_method", "shipping_service", "region", "payment_status"}
     return [c for c in features.columns if c not in skip]
 
 

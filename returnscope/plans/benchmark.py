@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from returnscope.functions.columns import floor_div
 from returnscope.operators import diagnosis, evaluate
 from returnscope.operators.windows import dense_position
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.sources.tables import read_table
 
 SPLIT_SEED = 42
@@ -74,7 +74,7 @@ def diagnosis_benchmark(spark: SparkSession, root: str, out: str | None = None)
     result, detail = diagnosis_benchmark_of(benchmark_split_of(rows), diagnosis.scenario_detection(rows))
     detail.write.mode("overwrite").partitionBy("split").parquet(f"{out}/detail")
     result.write.mode("overwrite").parquet(f"{out}/result")
-    stored = spark.read.parquet(f"{out}/result")
+    stored = read_stored(spark, f"{out}/result")
     stored.select("split", F.to_json(F.struct(*stored.columns)).alias("document")).write.mode("overwrite").partitionBy(
         "split"
     ).text(f"{out}/documents")

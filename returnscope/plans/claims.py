@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from returnscope.operators import claims
 from returnscope.plans.orders import stored_orders
 from returnscope.schema import ORG
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.sources import tenant_store
 from returnscope.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def claim_review_batch(spark: SparkSession, root: str, store: str | None = None)
         "confidence", "supporting", "contradictory", "missing", "human_review_recommended", "image_signal",
     )
     tenant_store.store_records(tenant_store.as_records(out, "claim_review", F.col("claim_id")), store)
-    return spark.read.parquet(store).filter(F.col("kind") == "claim_review").select(
+    return read_stored(spark, store).filter(F.col("kind") == "claim_review").select(
         F.from_json("value", out.schema).alias("r")
     ).select("r.*")
 
@@ -77,7 +77,7 @@ def tenant_store_upsert(spark: SparkSession, root: str, out: str | None = None)
     writes = read_table(spark, root, "tenant_writes")
     tenant_store.write_store(tenant_store.apply_write_log(writes), f"{out}/store")
     tenant_store.rejected_writes(writes).write.mode("overwrite").parquet(f"{out}/quarantine")
-    store = spark.read.parquet(f"{out}/store")
+    store = read_stored(spark, f"{out}/store")
     return store.select(*tenant_store.STORE_COLUMNS)
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.schema import ORG
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.sources.tables import read_table
 from returnscope.streaming import webhooks
 
 DEFAULT_LOG_ORG = "org_nimbus_audio"
-DELIVERIES_FILE = "webhook_deliveries.parquet"
 
 
 def checked_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +30,8 @@ def webhook_event_ingest(spark: SparkSession, root: str, out: str | None = None)
     """Stream the landed deliveries of ``root`` into the event log and the
     quarantine (checkpointed), and return the log as written."""
     out = out or new_run_folder(spark, "webhook_events")
-    webhooks.run_webhook_ingest(spark, root, read_table(spark, root, "data_sources"), out, glob=DELIVERIES_FILE)
-    return spark.read.parquet(f"{out}/event_log").select(*webhooks.LOG_COLUMNS)
+    webhooks.run_webhook_ingest(spark, f"{root}/webhook_deliveries.parquet", read_table(spark, root, "data_sources"), out)
+    return read_stored(spark, f"{out}/event_log").select(*webhooks.LOG_COLUMNS)
 
 
 def idempotent_event_log(spark: SparkSession, root: str) -> DataFrame:

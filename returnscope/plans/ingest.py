@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.schema import CANONICAL_FIELDS, ORG
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.sources import exports, incremental, marketplace, payments
 from returnscope.sources.tables import order_lines, read_table
 from returnscope.streaming import webhooks
@@ -45,7 +45,7 @@ def ingest_generic_exports(spark: SparkSession, root: str, out: str | None = Non
     mapping = exports.column_mapping(lines, width)
     rows = exports.ingest_exports(lines, sources, mapping, width)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ORG, "file_id").parquet(f"{out}/canonical")
-    stored = spark.read.parquet(f"{out}/canonical")
+    stored = read_stored(spark, f"{out}/canonical")
     exports.export_capabilities(lines, sources, mapping, stored).write.mode("overwrite").parquet(f"{out}/capabilities")
     return stored.select(ORG, F.col("file_id").cast("bigint").alias("file_id"), "line_no", *CANONICAL_FIELDS)
 
@@ -81,7 +81,7 @@ def ingest_payment_pages(spark: SparkSession, root: str, out: str | None = None)
     """Write canonical payment rows partitioned by organization."""
     out = out or new_run_folder(spark, "payment_orders")
     payment_rows(spark, root).write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/canonical")
-    return spark.read.parquet(f"{out}/canonical").select(ORG, *payments.PAYMENT_FIELDS)
+    return read_stored(spark, f"{out}/canonical").select(ORG, *payments.PAYMENT_FIELDS)
 
 
 def webhook_log(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +106,7 @@ def refund_flag_refresh(spark: SparkSession, root: str, out: str | None = None)
     refreshed_payment_rows(spark, root).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ORG).parquet(
         f"{out}/canonical"
     )
-    return spark.read.parquet(f"{out}/canonical").select(ORG, *payments.PAYMENT_FIELDS)
+    return read_stored(spark, f"{out}/canonical").select(ORG, *payments.PAYMENT_FIELDS)
 
 
 def _ordered_fields(fields) -> F.Column:
@@ -134,7 +134,7 @@ def canonical_orders_all_sources(spark: SparkSession, root: str, out: str | None
     union = union.withColumn("available_fields", F.coalesce("available_fields", F.array().cast("array<string>")))
     table = union.select(*CANONICAL_UNION_COLUMNS)
     table.write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/canonical")
-    return spark.read.parquet(f"{out}/canonical").select(*CANONICAL_UNION_COLUMNS)
+    return read_stored(spark, f"{out}/canonical").select(*CANONICAL_UNION_COLUMNS)
 
 
 def incremental_order_sync(spark: SparkSession, root: str, state: str | None = None, since: dt.datetime = incremental.DEFAULT_SINCE) -> DataFrame:

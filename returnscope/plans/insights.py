@@ -11,16 +11,10 @@ from returnscope.operators import diagnosis, drift, quality, risk
 from returnscope.plans.modeling import DEFAULT_THRESHOLD, split_orders, test_rows
 from returnscope.plans.orders import order_level_orders, stored_orders
 from returnscope.schema import DIAGNOSIS_DIMENSIONS, ORG
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.sources import tenant_store
 from returnscope.sources.tables import read_table
 
-# Order attributes an intervention may name as its dimension.
-INTERVENTION_COLUMNS = (
-    "category", "region", "fulfilment_method", "shipping_service", "payment_status", "delivery_status",
-    "product_id", "customer_id", "merchant_id", "data_source_id",
-)
-
 
 def labelled_orders(orders: DataFrame) -> DataFrame:
     """Orders with a final, non-null label and all order attributes."""
@@ -67,7 +61,7 @@ def segment_before_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def before_after_verification(spark: SparkSession, root: str) -> DataFrame:
     rows = labelled_orders(order_level_orders(spark, root))
-    return diagnosis.before_after_verification(rows, read_table(spark, root, "interventions"), INTERVENTION_COLUMNS)
+    return diagnosis.before_after_verification(rows, read_table(spark, root, "interventions"))
 
 
 def return_rate_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +90,7 @@ def drift_report_of(orders: DataFrame, out: str | None = None) -> DataFrame:
     rows = split_attribute_rows(orders)
     if out is not None:
         rows.write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/split_rows")
-        rows = orders.sparkSession.read.parquet(f"{out}/split_rows")
+        rows = read_stored(orders.sparkSession, f"{out}/split_rows")
     return drift.drift_report(
         drift.return_rate_drift(rows),
         drift.amount_distribution_drift(rows),
@@ -110,7 +104,7 @@ def drift_report(spark: SparkSession, root: str, out: str | None = None) -> Data
     result store."""
     out = out or new_run_folder(spark, "drift_report")
     drift_report_of(stored_orders(spark, root, out), out).write.mode("overwrite").parquet(f"{out}/report")
-    report = spark.read.parquet(f"{out}/report")
+    report = read_stored(spark, f"{out}/report")
     tenant_store.store_records(tenant_store.as_records(report, "drift_report", F.col(ORG)), f"{out}/result_store")
     return report
 
@@ -128,7 +122,7 @@ def order_risk_table(spark: SparkSession, root: str, out: str | None = None, thr
     organization) and stored per tenant in the result store."""
     out = out or new_run_folder(spark, "order_risk_table")
     order_risk_table_of(test_rows(spark, root), threshold).write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/table")
-    table = spark.read.parquet(f"{out}/table")
+    table = read_stored(spark, f"{out}/table")
     tenant_store.store_records(tenant_store.as_records(table, "order_risk_result", F.col("order_id")), f"{out}/result_store")
     return table.select(*risk.RISK_TABLE_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from returnscope.functions.columns import join_null_safe
 from returnscope.operators import evaluate, features, quality, split
 from returnscope.plans.orders import order_level_orders, stored_orders
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.schema import ORG
 
 DEFAULT_THRESHOLD = 0.30
@@ -45,7 +45,7 @@ def stored_scored_rows(spark: SparkSession, root: str, part: str, out: str | Non
     them in several branches (histograms, totals, running sums)."""
     out = out or new_run_folder(spark, f"scored_{part}")
     scored_rows(stored_orders(spark, root, out), part).write.mode("overwrite").parquet(f"{out}/scored")
-    return spark.read.parquet(f"{out}/scored")
+    return read_stored(spark, f"{out}/scored")
 
 
 def test_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from returnscope.operators import dedup, quality, rollup
 from returnscope.schema import ORG
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.sources.tables import order_lines
 
 
@@ -33,7 +33,7 @@ def stored_orders(spark: SparkSession, root: str, out: str | None = None) -> Dat
     different columns, which defeats exchange reuse)."""
     out = out or new_run_folder(spark, "orders")
     order_level_orders(spark, root).write.mode("overwrite").parquet(f"{out}/orders")
-    return spark.read.parquet(f"{out}/orders")
+    return read_stored(spark, f"{out}/orders")
 
 
 def profile(spark: SparkSession, root: str, as_of=quality.DEFAULT_AS_OF) -> DataFrame:
@@ -56,7 +56,7 @@ def exact_duplicate_drop(spark: SparkSession, root: str, out: str | None = None)
     to ``<out>/dropped_counts``. One aggregation serves both."""
     out = out or new_run_folder(spark, "exact_duplicate_drop")
     dedup.count_copies(order_lines(spark, root)).write.mode("overwrite").parquet(f"{out}/copies")
-    copies = spark.read.parquet(f"{out}/copies")
+    copies = read_stored(spark, f"{out}/copies")
     dedup.dropped_duplicate_counts(copies).write.mode("overwrite").parquet(f"{out}/dropped_counts")
     return copies.drop("__copies")
 
@@ -120,10 +120,10 @@ def readiness_gate_tables(spark: SparkSession, root: str, out: str, as_of=qualit
     rollup.order_level_rollup(dedup.exact_duplicate_drop(lines)).write.mode("overwrite").partitionBy(ORG).parquet(
         f"{out}/orders"
     )
-    orders = spark.read.parquet(f"{out}/orders")
+    orders = read_stored(spark, f"{out}/orders")
     gate = quality.readiness_gate(quality.organization_profile(orders, as_of), raw_row_counts(lines))
     gate.write.mode("overwrite").parquet(f"{out}/readiness_report")
-    return orders, spark.read.parquet(f"{out}/readiness_report")
+    return orders, read_stored(spark, f"{out}/readiness_report")
 
 
 def readiness_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from returnscope.functions.columns import join_null_safe
 from returnscope.operators import dedup, diagnosis, evaluate, quality, risk, rollup
 from returnscope.operators import model as models_op
-from returnscope.plans.insights import INTERVENTION_COLUMNS, drift_report_of, labelled_orders, order_risk_table_of
+from returnscope.plans.insights import drift_report_of, labelled_orders, order_risk_table_of
 from returnscope.plans.orders import readiness_gate_tables
 from returnscope.plans.training import ledger_rows, model_version_ledger_of, train
 from returnscope.schema import DIAGNOSIS_DIMENSIONS, ORG
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.sources import exports, tenant_store
 from returnscope.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def _scored_test_rows(models, data: DataFrame, orders: DataFrame, thresholds: Da
     return scored.join(thresholds.select(ORG, "threshold"), ORG, "inner")
 
 
-def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out: str, store: str, interventions: DataFrame | None) -> DataFrame | None:
+def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out: str, store: str, interventions: DataFrame | None, scopes: dict[str, str] | None = None) -> DataFrame | None:
     """Per ready organization: model, metrics, exposure, finding, risk bands,
     before-counts, drift and verification, as one row of structs."""
     if not ready:
@@ -48,12 +48,12 @@ def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out
     models, data = train(orders.filter(F.col(ORG).isin(ready)), out, organizations=ready)
     if not models:
         return None
-    ledger_rows(spark, models).write.mode("append").parquet(f"{out}/ledger")
-    ledger = model_version_ledger_of(spark.read.parquet(f"{out}/ledger")).select("run_id", "version", "label")
+    ledger_rows(spark, models, scopes).write.mode("append").parquet(f"{out}/ledger")
+    ledger = model_version_ledger_of(read_stored(spark, f"{out}/ledger")).select("run_id", "version", "label")
     thresholds = _thresholds(spark, models)
     scored = _scored_test_rows(models, data, orders, thresholds)
     scored.write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/scored_test")
-    scored = spark.read.parquet(f"{out}/scored_test")
+    scored = read_stored(spark, f"{out}/scored_test")
     t = F.col("threshold")
     confusion = evaluate.confusion_counts(scored, t)
     metrics = evaluate.classification_metrics(confusion.join(thresholds.select(ORG, "threshold"), ORG), "threshold")
@@ -81,7 +81,7 @@ def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out
         (drift.select(ORG, F.struct("overall_status", "signals").alias("drift"))),
     ]
     if interventions is not None:
-        checks = diagnosis.before_after_verification(labelled_orders(orders), interventions, INTERVENTION_COLUMNS)
+        checks = diagnosis.before_after_verification(labelled_orders(orders), interventions)
         checks = checks.join(interventions.select("intervention_id", ORG, "dimension", "segment_value"), "intervention_id")
         joins.append(
             checks.groupBy(ORG).agg(
@@ -102,8 +102,8 @@ def organization_run_documents(spark: SparkSession, root: str, out: str, store:
         ORG, "status", "scope", "reason",
         F.struct(*[c for c in report.columns if c != ORG]).alias("readiness"),
     )
-    ready = sorted(r[0] for r in base.filter(F.col("status") == "READY").select(ORG).collect())
-    results = _model_results(spark, orders, ready, out, store, read_table(spark, root, "interventions"))
+    scopes = {r[0]: r[1] for r in base.filter(F.col("status") == "READY").select(ORG, "scope").collect()}
+    results = _model_results(spark, orders, sorted(scopes), out, store, read_table(spark, root, "interventions"), scopes)
     docs = base if results is None else base.join(results, ORG, "left")
     status = F.when(F.col("status") == "READY", F.lit("completed")).otherwise(F.lit("abstained"))
     payload = [c for c in docs.columns if c not in (ORG, "status")]
@@ -158,7 +158,7 @@ def offline_export_report(spark: SparkSession, root: str, out: str | None = None
     trainable = rows.join(caps.filter("can_train").select("file_id"), "file_id", "left_semi").drop("file_id", "line_no")
     orders = rollup.order_level_rollup(dedup.exact_duplicate_drop(trainable))
     orders.write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/orders")
-    orders = spark.read.parquet(f"{out}/orders")
+    orders = read_stored(spark, f"{out}/orders")
     orgs = sorted(r[0] for r in orders.select(ORG).distinct().collect())
     models, data = train(orders, out, organizations=orgs)
     capabilities = caps.groupBy(ORG).agg(F.collect_list(F.struct(*[c for c in caps.columns if c != ORG])).alias("capabilities"))

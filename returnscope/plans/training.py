@@ -12,35 +12,37 @@ from returnscope.operators import dedup, features, model, quality, rollup
 from returnscope.plans.modeling import split_orders
 from returnscope.plans.orders import raw_row_counts, stored_orders
 from returnscope.schema import ORG
-from returnscope.session import new_run_folder
+from returnscope.session import new_run_folder, read_stored
 from returnscope.sources.tables import order_lines, read_table
 
 def training_table(orders: DataFrame, path: str) -> DataFrame:
     """Feature rows with their split, written once partitioned by
     organization (every per-tenant fit then reads only its partition)."""
-    feats = features.leakage_safe_features(orders)
     parts = split_orders(orders).select(ORG, "order_id", "split", "return_event")
-    table = join_null_safe(feats.drop("return_event"), parts, [ORG, "order_id"], "inner")
+    test = parts.filter(F.col("split") == "test").select(ORG, "order_id", F.lit(True).alias("__test"))
+    # Outcomes of test orders must not reach a score, so they are unknown to the history too.
+    known = join_null_safe(orders, test, [ORG, "order_id"], "left")
+    known = known.withColumn("return_event", F.when(F.col("__test").isNull(), F.col("return_event"))).drop("__test")
+    feats = features.leakage_safe_features(known)
+    for dim in ("customer_id", "product_id"):
+        # Without an earlier order the average would be that of all orders, later ones included.
+        average = F.when(F.col(f"prior_order_count_{dim}") > 0, F.col(f"prior_avg_amount_{dim}")).otherwise(0.0)
+        feats = feats.withColumn(f"prior_avg_amount_{dim}", average)
+    table = join_null_safe(feats, parts, [ORG, "order_id"], "inner")
     table.write.mode("overwrite").partitionBy(ORG).parquet(path)
-    return orders.sparkSession.read.parquet(path)
-
-
-# Boosted trees are compared with the logistic model only on request: MLlib
-# fits them one round at a time (300 rounds per tenant), which dominates the
-# run time, and the comparison is optional in the original pipeline too.
-COMPARE_TREES = False
+    return read_stored(orders.sparkSession, path)
 
 
 def train(
     orders: DataFrame,
     out: str,
     organizations: list[str] | None = None,
-    include_trees: bool = COMPARE_TREES,
+    include_trees: bool = False,
     tree_rounds: int = model.TREE_ROUNDS,
 ) -> tuple[list[model.TenantModel], DataFrame]:
     """Write the feature table, then fit every (or the given) organization."""
     data = training_table(orders, f"{out}/training_table")
-    numeric = features.feature_columns(data.drop("split"))
+    numeric = features.feature_columns(data.drop("split", "return_event"))
     if organizations is None:
         organizations = sorted(r[0] for r in data.select(ORG).distinct().collect())
     return model.fit_tenants(data, organizations, numeric, include_trees, tree_rounds=tree_rounds), data
@@ -94,13 +96,13 @@ def _orders(spark: SparkSession, root: str) -> DataFrame:
 # --- registered jobs -------------------------------------------------------
 
 
-def train_return_risk_model(spark: SparkSession, root: str, out: str | None = None, compare_trees: bool = COMPARE_TREES) -> DataFrame:
+def train_return_risk_model(spark: SparkSession, root: str, out: str | None = None, compare_trees: bool = True) -> DataFrame:
     """Train every organization with labelled history (the offline path: no
     readiness gate); append one ledger version per trained organization."""
     out = out or new_run_folder(spark, "training")
-    models, _ = train(_orders(spark, root), out, include_trees=compare_trees)
+    models, data = train(_orders(spark, root), out, include_trees=compare_trees)
     ledger_rows(spark, models).write.mode("append").parquet(f"{out}/ledger")
-    ledger = model_version_ledger_of(spark.read.parquet(f"{out}/ledger"))
+    ledger = model_version_ledger_of(read_stored(spark, f"{out}/ledger"))
     summary = spark.createDataFrame(
         [
             (m.organization_id, m.run_id, m.model_name, m.n_train_rows, m.threshold,
@@ -112,7 +114,10 @@ def train_return_risk_model(spark: SparkSession, root: str, out: str | None = No
         "validation_auc_logistic double, validation_auc_trees double, validation_ap_logistic double, "
         "validation_ap_trees double, n_features int",
     )
-    return summary.join(ledger.select("run_id", "version"), "run_id", "left")
+    trained = summary.join(ledger.select("run_id", "version"), "run_id", "left")
+    # An organization with too few labelled orders for a model stays in the result, with the reason.
+    reason = F.when(F.col("run_id").isNull(), F.lit(f"fewer than {model.MIN_TRAIN_ROWS} labelled training orders"))
+    return data.select(ORG).distinct().join(trained, ORG, "left").withColumn("reason", reason)
 
 
 def ready_organizations(spark: SparkSession, root: str) -> list[str]:
@@ -148,6 +153,10 @@ def order_explanations(spark: SparkSession, root: str, out: str | None = None) -
     models, data = train(_orders(spark, root), out, include_trees=False)
     test = data.filter(F.col("split") == "test")
     parts = [model.explain(m, test) for m in models]
+    if not parts:
+        return spark.createDataFrame(
+            [], "organization_id string, order_id string, top_features array<string>, contributions array<struct<feature:string,contribution:double>>"
+        )
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

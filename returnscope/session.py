@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from returnscope.schema import ORG
 
 # Settings every job relies on: UTC timestamps and adaptive execution
 # (runtime coalescing, skew-join splitting, broadcast conversion by size).
@@ -40,6 +43,8 @@ def store_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_returnscope"
     if spark.sparkContext.getCheckpointDir() is None:
@@ -52,6 +57,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored table, keeping organization ids as text.
+
+    Spark guesses the type of folder names, so ids of digits alone would turn into numbers.
+    """
+    found = spark.read.parquet(path).schema
+    fields = [T.StructField(f.name, T.StringType()) if f.name == ORG else f for f in found]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

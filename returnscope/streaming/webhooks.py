@@ -236,21 +236,20 @@ def run_webhook_ingest(
     sources: DataFrame,
     out: str,
     *,
-    glob: str | None = None,
     files_per_trigger: int | None = None,
     state_ttl_ms: int | None = None,
 ) -> None:
-    """Stream landed delivery files to the event log (partitioned by
+    """Stream a landed table of deliveries, one file or a folder of files, to the event log (partitioned by
     organization) and the quarantine, with checkpoints; returns when every
     landed file is processed. A restart resumes from the checkpoints."""
-    schema = spark.read.parquet(landing if glob is None else f"{landing}/{glob}").schema
+    landing = landing.rstrip("/")
+    schema = spark.read.parquet(landing).schema
     reader = spark.readStream.schema(schema)
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    stream = as_instants(reader.parquet(landing))
+    # As a pattern, since a stream takes a single file only that way.
+    stream = as_instants(reader.parquet(f"{landing[:-1]}[{landing[-1]}]"))
     log, quarantined = streaming_event_log(stream, sources, state_ttl_ms)
     q1 = (
         log.writeStream.format("parquet")

@@ -75,12 +75,14 @@ def test_model_learns_and_ignores_test_labels(spark):
     assert len(models) == 1 and models[0].validation_auc[model.LOGISTIC] > 0.6
     test = data.filter(F.col("split") == "test")
     scores = {r.order_id: r.score for r in model.score_tenants(models, test).collect()}
-    flipped = test.withColumn("return_event", ~F.col("return_event"))
-    again = {r.order_id: r.score for r in model.score_tenants(models, flipped).collect()}
-    assert scores == again
-    assert "return_event" not in features.feature_columns(data.drop("split"))
-    top = model.importance_rows(models[0])
-    assert len(top) == 10 and all(t[5] in ("increases risk", "decreases risk") for t in top)
+    last = test.select("order_id").distinct().withColumn("flip", F.lit(True))
+    flipped = orders.join(last, "order_id", "left").withColumn("return_event", F.when(F.col("flip"), ~F.col("return_event")).otherwise(F.col("return_event")))
+    other = training.training_table(flipped.drop("flip"), tempfile.mkdtemp(prefix="model-") + "/table").filter(F.col("split") == "test")
+    again = {r.order_id: r.score for r in model.score_tenants(models, other).collect()}
+    assert scores.keys() == again.keys() and all(abs(scores[k] - again[k]) < 1e-9 for k in scores)
+    assert "return_event" not in features.leakage_safe_features(orders).columns
+    top = model.feature_importance(model.feature_weights(spark, models)).collect()
+    assert len(top) == 10 and all(t.direction in ("increases risk", "decreases risk") for t in top)
 
 
 def test_tree_comparison_picks_by_validation_auc(spark, tmp_path):
@@ -89,7 +91,7 @@ def test_tree_comparison_picks_by_validation_auc(spark, tmp_path):
     assert set(m.validation_auc) == {model.LOGISTIC, model.TREES}
     best = max(m.validation_auc, key=lambda k: (round(m.validation_auc[k], 4), k == model.LOGISTIC))
     assert m.model_name == best
-    assert len(model.importance_rows(m)) == 10
+    assert model.feature_importance(model.feature_weights(spark, models)).count() == 10
 
 
 def test_organization_run_completes_for_ready_tenant(spark, tmp_path):
