@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnscope.llm.storage import saved
+
 #: Usual wording by which each family is granted.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "released under the Apache License 2.0", "under the terms of the Apache License"),
@@ -68,7 +70,8 @@ def train(paragraphs: DataFrame, *, sample: int = 500) -> tuple[PipelineModel, f
     told = [(float(FAMILIES.index(k)), t) for k, v in TEMPLATES.items() for t in v] + [(0.0, t) for t in OTHER]
     rows = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(k).alias("label"), F.lit(t).alias("t")) for k, t in told])))
     rows = rows.withColumn("around", F.explode(_literals(AROUND))).select("label", F.expr("replace(around, '|', t)").alias("text"))
-    plain = paragraphs.where(F.length("text") > 0).orderBy(F.xxhash64("text"), "text").limit(sample)
+    # Saved first, as Spark sorts all paragraphs for a limit in the middle of a plan.
+    plain = saved(paragraphs.where(F.length("text") > 0).select("text").orderBy(F.xxhash64("text"), "text").limit(sample))
     rows = rows.union(plain.select(F.lit(0.0), "text")).select("label", _words(F.col("text")).alias("words"))
     rows = rows.withColumn("held", (F.col("label") == 0) & (F.pmod(F.xxhash64("words"), F.lit(2)) == 0)).coalesce(1).cache()
     stages = [
