@@ -113,10 +113,12 @@ def raw_row_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy(ORG).agg(F.count(F.lit(1)).cast("bigint").alias("n_raw_rows"))
 
 
-def readiness_gate_tables(spark: SparkSession, root: str, out: str, as_of=quality.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+def readiness_gate_tables(
+    spark: SparkSession, root: str, out: str, as_of=quality.DEFAULT_AS_OF, table: str = "order_lines"
+) -> tuple[DataFrame, DataFrame]:
     """Write the order-level orders and the readiness report; return both
     read back from the store (the written tables cut the lineage)."""
-    lines = order_lines(spark, root)
+    lines = order_lines(spark, root, table)
     rollup.order_level_rollup(dedup.exact_duplicate_drop(lines)).write.mode("overwrite").partitionBy(ORG).parquet(
         f"{out}/orders"
     )

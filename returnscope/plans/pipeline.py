@@ -40,12 +40,28 @@ def _scored_test_rows(models, data: DataFrame, orders: DataFrame, thresholds: Da
     return scored.join(thresholds.select(ORG, "threshold"), ORG, "inner")
 
 
+def _split_sizes(data: DataFrame) -> DataFrame:
+    parts = ("train", "validation", "test")
+    sizes = data.groupBy(ORG).agg(*[F.count_if(F.col("split") == p).cast("bigint").alias(f"{p}_n") for p in parts])
+    return sizes.select(ORG, F.struct(*[f"{p}_n" for p in parts]).alias("split"))
+
+
+def _leading_findings(diag: DataFrame) -> DataFrame:
+    """The first findings of each dimension as one array (at most five a dimension)."""
+    place = F.array_position(F.array(*map(F.lit, DIAGNOSIS_DIMENSIONS)), F.col("dimension")).alias("place")
+    rows = diagnosis.top_findings_per_dimension(diag).groupBy(ORG).agg(
+        F.array_sort(F.collect_list(F.struct(place, "rank", "dimension", "segment", "relative_risk"))).alias("f")
+    )
+    brief = lambda x: F.struct(x["dimension"].alias("dimension"), x["segment"].alias("segment"), x["relative_risk"].alias("relative_risk"))
+    return rows.select(ORG, F.transform("f", brief).alias("findings"))
+
+
 def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out: str, store: str, interventions: DataFrame | None, scopes: dict[str, str] | None = None) -> DataFrame | None:
     """Per ready organization: model, metrics, exposure, finding, risk bands,
     before-counts, drift and verification, as one row of structs."""
     if not ready:
         return None
-    models, data = train(orders.filter(F.col(ORG).isin(ready)), out, organizations=ready)
+    models, data = train(orders.filter(F.col(ORG).isin(ready)), out, organizations=ready, include_trees=True)
     if not models:
         return None
     ledger_rows(spark, models, scopes).write.mode("append").parquet(f"{out}/ledger")
@@ -77,6 +93,9 @@ def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out
         (finding.select(ORG, F.struct(*[c for c in finding.columns if c != ORG]).alias("top_finding"))),
         (advice.select(ORG, F.struct("dimension_label", "segment_label", "recommendation", "summary").alias("recommendation"))),
         (before.select(ORG, F.struct("dimension", "segment", "seg_n", "seg_returns", "before_rate").alias("before_counts"))),
+        (_split_sizes(data)),
+        (evaluate.ranking_metrics(scored).select(ORG, F.struct("roc_auc", "average_precision").alias("ranking"))),
+        (_leading_findings(diag)),
         (bands.select(ORG, F.struct("n_high", "n_medium", "n_low").alias("risk_levels"))),
         (drift.select(ORG, F.struct("overall_status", "signals").alias("drift"))),
     ]
@@ -93,18 +112,26 @@ def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out
     return parts
 
 
-def organization_run_documents(spark: SparkSession, root: str, out: str, store: str) -> DataFrame:
-    """Run every tenant and return one row per organization with its nested
-    document (ready: the full run; not ready: abstained with reasons)."""
-    orders, report = readiness_gate_tables(spark, root, out)
+def organization_runs(
+    spark: SparkSession, root: str, out: str, store: str, interventions: DataFrame | None, table: str = "order_lines"
+) -> DataFrame:
+    """Run every tenant and return one row per organization: readiness and scope, and for
+    ready ones a struct per section of the run. Written once, as several outputs read it."""
+    orders, report = readiness_gate_tables(spark, root, out, table=table)
     scope = quality.model_scope_decision(report)
     base = report.join(scope, ORG).select(
         ORG, "status", "scope", "reason",
         F.struct(*[c for c in report.columns if c != ORG]).alias("readiness"),
     )
     scopes = {r[0]: r[1] for r in base.filter(F.col("status") == "READY").select(ORG, "scope").collect()}
-    results = _model_results(spark, orders, sorted(scopes), out, store, read_table(spark, root, "interventions"), scopes)
-    docs = base if results is None else base.join(results, ORG, "left")
+    results = _model_results(spark, orders, sorted(scopes), out, store, interventions, scopes)
+    runs = base if results is None else base.join(results, ORG, "left")
+    runs.write.mode("overwrite").parquet(f"{out}/runs")
+    return read_stored(spark, f"{out}/runs")
+
+
+def run_documents(docs: DataFrame) -> DataFrame:
+    """One nested document per organization run (ready: the full run; not ready: abstained with reasons)."""
     status = F.when(F.col("status") == "READY", F.lit("completed")).otherwise(F.lit("abstained"))
     payload = [c for c in docs.columns if c not in (ORG, "status")]
     return docs.select(
@@ -113,6 +140,10 @@ def organization_run_documents(spark: SparkSession, root: str, out: str, store:
     )
 
 
+def organization_run_documents(spark: SparkSession, root: str, out: str, store: str) -> DataFrame:
+    return run_documents(organization_runs(spark, root, out, store, read_table(spark, root, "interventions")))
+
+
 def write_documents(docs: DataFrame, path: str) -> None:
     docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ORG).json(path)
 

@@ -15,19 +15,27 @@ from returnscope.schema import ORG
 from returnscope.session import new_run_folder, read_stored
 from returnscope.sources.tables import order_lines, read_table
 
-def training_table(orders: DataFrame, path: str) -> DataFrame:
-    """Feature rows with their split, written once partitioned by
-    organization (every per-tenant fit then reads only its partition)."""
-    parts = split_orders(orders).select(ORG, "order_id", "split", "return_event")
-    test = parts.filter(F.col("split") == "test").select(ORG, "order_id", F.lit(True).alias("__test"))
-    # Outcomes of test orders must not reach a score, so they are unknown to the history too.
-    known = join_null_safe(orders, test, [ORG, "order_id"], "left")
-    known = known.withColumn("return_event", F.when(F.col("__test").isNull(), F.col("return_event"))).drop("__test")
+
+
+def model_features(orders: DataFrame, hidden: DataFrame) -> DataFrame:
+    """Features of every dated order as known when it was placed. The outcomes of
+    ``hidden`` orders must not reach a score, so they are unknown to the history too."""
+    marked = hidden.select(ORG, "order_id", F.lit(True).alias("__hidden"))
+    known = join_null_safe(orders, marked, [ORG, "order_id"], "left")
+    known = known.withColumn("return_event", F.when(F.col("__hidden").isNull(), F.col("return_event"))).drop("__hidden")
     feats = features.leakage_safe_features(known)
     for dim in ("customer_id", "product_id"):
         # Without an earlier order the average would be that of all orders, later ones included.
         average = F.when(F.col(f"prior_order_count_{dim}") > 0, F.col(f"prior_avg_amount_{dim}")).otherwise(0.0)
         feats = feats.withColumn(f"prior_avg_amount_{dim}", average)
+    return feats
+
+
+def training_table(orders: DataFrame, path: str) -> DataFrame:
+    """Feature rows with their split, written once partitioned by
+    organization (every per-tenant fit then reads only its partition)."""
+    parts = split_orders(orders).select(ORG, "order_id", "split", "return_event")
+    feats = model_features(orders, parts.filter(F.col("split") == "test"))
     table = join_null_safe(feats, parts, [ORG, "order_id"], "inner")
     table.write.mode("overwrite").partitionBy(ORG).parquet(path)
     return read_stored(orders.sparkSession, path)
@@ -39,13 +47,14 @@ def train(
     organizations: list[str] | None = None,
     include_trees: bool = False,
     tree_rounds: int = model.TREE_ROUNDS,
+    tree_step: float = model.TREE_LEARNING_RATE,
 ) -> tuple[list[model.TenantModel], DataFrame]:
     """Write the feature table, then fit every (or the given) organization."""
     data = training_table(orders, f"{out}/training_table")
     numeric = features.feature_columns(data.drop("split", "return_event"))
     if organizations is None:
         organizations = sorted(r[0] for r in data.select(ORG).distinct().collect())
-    return model.fit_tenants(data, organizations, numeric, include_trees, tree_rounds=tree_rounds), data
+    return model.fit_tenants(data, organizations, numeric, include_trees, tree_rounds=tree_rounds, tree_step=tree_step), data
 
 
 def ledger_rows(spark: SparkSession, models: list[model.TenantModel], scopes: dict[str, str] | None = None) -> DataFrame:

@@ -29,5 +29,6 @@ def as_instants(df: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_lines")
+def order_lines(spark: SparkSession, root: str, table: str = "order_lines") -> DataFrame:
+    """Canonical order lines from ``table``."""
+    return read_table(spark, root, table)
