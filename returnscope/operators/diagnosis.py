@@ -3,16 +3,16 @@
 For each dimension value the return rate of its orders is compared with all
 other orders of the organization (rows with a NULL value included), with a
 Wilson interval and the relative risk. One group-by over the unpivoted
-dimensions does all segments of all organizations at once; the baseline is
-the organization total minus the segment, so no segment is compared row by
-row. Findings describe association, never cause.
+dimensions does all segments of all organizations at once; their sum over a
+dimension is the organization total, and the baseline is that total minus the
+segment, so the orders are read once and no segment is compared row by row. Findings describe association, never cause.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnscope.functions.stats import relative_risk, two_proportion_z, wilson_interval
@@ -56,17 +56,16 @@ def segment_diagnosis(
     keys = list(keys)
     labelled = rows.filter(F.col(label).isNotNull())
     y = F.col(label).cast("int")
-    totals = labelled.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n_total"), F.sum(y).alias("__r_total")
-    )
     segs = (
         labelled.select(*keys, y.alias("__y"), _dimension_values(dims).alias("d"))
         .select(*keys, "__y", "d.dimension", "d.segment")
-        .filter(F.col("segment").isNotNull())
         .groupBy(*keys, "dimension", "segment")
         .agg(F.count(F.lit(1)).cast("bigint").alias("segment_n"), F.sum("__y").cast("bigint").alias("segment_returns"))
     )
-    joined = segs.join(totals, keys, "left").withColumn("baseline_n", (F.col("__n_total") - F.col("segment_n")).cast("bigint"))
+    # One row per segment value by now; the NULL segment counts towards the total.
+    whole = Window.partitionBy(*keys, "dimension")
+    joined = segs.withColumns({"__n_total": F.sum("segment_n").over(whole), "__r_total": F.sum("segment_returns").over(whole)})
+    joined = joined.filter(F.col("segment").isNotNull()).withColumn("baseline_n", (F.col("__n_total") - F.col("segment_n")).cast("bigint"))
     joined = joined.filter((F.col("segment_n") >= min_segment_size) & (F.col("baseline_n") > 0))
     seg_rate = F.col("segment_returns") / F.col("segment_n")
     base_rate = (F.col("__r_total") - F.col("segment_returns")) / F.col("baseline_n")

@@ -27,8 +27,14 @@ def order_level_rollup(deduped: DataFrame) -> DataFrame:
 
     An organization without a repeated order id passes unchanged (a lone line
     keeps a NULL amount); elsewhere the amount of an order whose lines all
-    lack one is 0.
+    lack one is 0. The amounts read the grouped lines twice: of a large table,
+    store ``grouped_lines`` first and take ``with_amounts`` of what was stored.
     """
+    return with_amounts(grouped_lines(deduped))
+
+
+def grouped_lines(deduped: DataFrame) -> DataFrame:
+    """One row per order with its number of lines and, still undecided, its amount as a sum and as a single value."""
     columns = [c for c in ORDER_LINE_COLUMNS if c in deduped.columns]
     aggs = []
     for c in columns:
@@ -46,7 +52,13 @@ def order_level_rollup(deduped: DataFrame) -> DataFrame:
             aggs.append(F.bool_or(c).alias(c))
         else:
             aggs.append(_agreed(c))
-    orders = deduped.groupBy(ORG, "order_id").agg(*aggs)
+    return deduped.groupBy(ORG, "order_id").agg(*aggs)
+
+
+def with_amounts(orders: DataFrame) -> DataFrame:
+    """Settle the amounts of ``grouped_lines`` by whether the organization's data is at line-item level."""
+    present = {*orders.columns, *(["amount"] if "__amount_sum" in orders.columns else [])}
+    columns = [c for c in ORDER_LINE_COLUMNS if c in present]
     # Organizations whose data is at line-item level: one row per tenant.
     line_level = (
         orders.groupBy(ORG)

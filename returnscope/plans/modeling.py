@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import join_null_safe
-from returnscope.operators import evaluate, features, quality, split
+from returnscope.operators import evaluate, features, model, quality, split
 from returnscope.plans.orders import order_level_orders, stored_orders
 from returnscope.session import new_run_folder, read_stored
 from returnscope.schema import ORG
@@ -72,7 +72,9 @@ def order_calendar_amount_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leakage_safe_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.leakage_safe_features(stored_orders(spark, root))
+    """The feature matrix with one-hot vectors of the categorical attributes."""
+    orders = stored_orders(spark, root)
+    return model.with_one_hot(features.leakage_safe_features(orders), orders)
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:

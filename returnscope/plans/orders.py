@@ -22,18 +22,21 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_level_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Exact copies dropped, then lines rolled up to one row per order."""
-    return rollup.order_level_rollup(deduplicated_lines(spark, root))
+    """Exact copies dropped, then lines rolled up to one row per order, review texts included."""
+    return stored_orders(spark, root, texts=True)
 
 
-def stored_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Order-level orders written once and read back. Jobs that use the
-    orders in several branches start from this, so the raw lines are
-    de-duplicated and rolled up once, not once per branch (branches prune
-    different columns, which defeats exchange reuse)."""
+def stored_orders(spark: SparkSession, root: str, out: str | None = None, *, texts: bool = False) -> DataFrame:
+    """Order-level orders from grouped lines that are written once and read back.
+
+    The raw lines are scanned, de-duplicated and grouped once, however many
+    branches of a job use the orders (branches prune different columns, which
+    defeats exchange reuse). Review texts are stored only if asked for.
+    """
     out = out or new_run_folder(spark, "orders")
-    order_level_orders(spark, root).write.mode("overwrite").parquet(f"{out}/orders")
-    return read_stored(spark, f"{out}/orders")
+    grouped = rollup.grouped_lines(deduplicated_lines(spark, root))
+    (grouped if texts else grouped.drop("review_text")).write.mode("overwrite").parquet(f"{out}/orders")
+    return rollup.with_amounts(read_stored(spark, f"{out}/orders"))
 
 
 def profile(spark: SparkSession, root: str, as_of=quality.DEFAULT_AS_OF) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from returnscope.operators import features, split, windows
+from returnscope.plans import insights, modeling, orders
 from returnscope.schema import ORDER_LINE_SCHEMA
 
 ORG = "org_test"
@@ -136,3 +137,18 @@ def test_temporal_split_sizes_and_order(spark):
     by_split = {s: [r.order_date for r in out if r.split == s] for s in counts}
     assert max(by_split["train"]) <= min(by_split["validation"]) and max(by_split["validation"]) <= min(by_split["test"])
     assert sorted(r.position for r in out) == list(range(1, 102))
+
+
+def test_one_hot_vectors_name_exactly_one_place(spark, sf0001):
+    rows = modeling.leakage_safe_features(spark, sf0001).select("category", "one_hot_category").collect()
+    names = sorted({r.category for r in rows if r.category is not None})
+    assert rows and all(r.one_hot_category.toArray().sum() == 1 for r in rows)
+    places = {r.category: int(r.one_hot_category.indices[0]) for r in rows}
+    known = [places[n] for n in names]
+    assert known == sorted(set(known)) and places.get(None, max(known) + 1) > max(known)
+
+
+def test_order_jobs_read_the_raw_lines_once(spark, sf0001):
+    for job in (orders.order_level_rollup, insights.segment_diagnosis):
+        files = job(spark, sf0001).inputFiles()
+        assert files and not any("order_lines" in f for f in files)
