@@ -119,13 +119,11 @@ def raw_row_counts(lines: DataFrame) -> DataFrame:
 def readiness_gate_tables(
     spark: SparkSession, root: str, out: str, as_of=quality.DEFAULT_AS_OF, table: str = "order_lines"
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the order-level orders and the readiness report; return both
-    read back from the store (the written tables cut the lineage)."""
+    """Write the grouped order lines and the readiness report; return the
+    order-level orders and the report, both read back from the store."""
     lines = order_lines(spark, root, table)
-    rollup.order_level_rollup(dedup.exact_duplicate_drop(lines)).write.mode("overwrite").partitionBy(ORG).parquet(
-        f"{out}/orders"
-    )
-    orders = read_stored(spark, f"{out}/orders")
+    rollup.grouped_lines(dedup.exact_duplicate_drop(lines)).write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/orders")
+    orders = rollup.with_amounts(read_stored(spark, f"{out}/orders"))
     gate = quality.readiness_gate(quality.organization_profile(orders, as_of), raw_row_counts(lines))
     gate.write.mode("overwrite").parquet(f"{out}/readiness_report")
     return orders, read_stored(spark, f"{out}/readiness_report")
@@ -138,7 +136,6 @@ def readiness_gate(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def model_scope_decision(spark: SparkSession, root: str) -> DataFrame:
-    lines = order_lines(spark, root)
-    orders = rollup.order_level_rollup(dedup.exact_duplicate_drop(lines))
-    gate = quality.readiness_gate(quality.organization_profile(orders), raw_row_counts(lines))
+    orders = order_level_orders(spark, root)
+    gate = quality.readiness_gate(quality.organization_profile(orders), raw_row_counts(order_lines(spark, root)))
     return quality.model_scope_decision(gate)
