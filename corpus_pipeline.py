@@ -36,8 +36,8 @@ def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that make up the mixture until its first source runs out."""
-    return mixing.mixed(docs, "doc_id", "text", "source").where("in_mix").select(*docs.columns)
+    """Put all documents in the order of a mixture that favours small sources, and add their ``mix_slot``."""
+    return mixing.mixed(docs, "doc_id", "text", "source").orderBy("mix_slot", "doc_id").select(*docs.columns, "mix_slot")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

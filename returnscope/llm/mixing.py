@@ -1,19 +1,22 @@
 """Interleaving sources by target weight with a Pfair schedule.
 
-Documents of a source form blocks of equal size. With weight ``w``, the k-th block (from 0)
-is released at slot ``floor(k / w)`` and due by ``ceil((k + 1) / w)``. Each slot takes the
-released block with the earliest deadline, so after any number of slots every source
-is less than one block away from its share. Weights are whole parts of a period, so
-the schedule of one period tells the slot of every block.
+Documents of a source form blocks of equal size. Sources with blocks left share the slots
+by weight: when one runs out, its share passes to the others. So each block has a time at
+which its turn begins and one by which it is due. Each slot takes the block with the earliest
+deadline among those whose turn has begun, which keeps every source less than one block
+away from its share after any number of slots, until the last block is placed.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +35,26 @@ def whole_parts(weights: Mapping[str | None, float], period: int) -> dict[str |
     return parts
 
 
-def pfair_slots(parts: Mapping[str | None, int]) -> list[tuple[str | None, int]]:
-    """Source and its block for every slot of a period, earliest deadline first among the released blocks."""
-    period, ready, schedule = sum(parts.values()), [], []
-    names = sorted(parts, key=lambda k: (k is None, str(k)))
-    coming = [(0, i, 0) for i in range(len(names))]
-    for slot in range(period):
-        while coming and coming[0][0] <= slot:
+def pfair_slots(blocks: Mapping[str | None, int], weights: Mapping[str | None, float] | None = None) -> Iterator[tuple[str | None, int]]:
+    """Source and its block for every slot until all blocks are placed; without ``weights``, all sources end together."""
+    names = sorted(blocks, key=lambda k: (k is None, str(k)))
+    count = np.array([blocks[k] for k in names], float)
+    weight = np.array([(weights or blocks)[k] for k in names], float)
+    # In a unit of time a source with blocks left gets as many slots as it weighs.
+    order = np.argsort(count / weight)
+    ends = (count / weight)[order]
+    filled = np.cumsum(np.diff(ends, prepend=0) * np.cumsum(weight[order][::-1])[::-1])
+    clock = np.interp(np.arange(1, count.sum() + 1), np.r_[0, filled], np.r_[0, ends])
+    ready, coming = [], [(0.0, i, 0) for i in range(len(names))]
+    count, weight = count.tolist(), weight.tolist()
+    for now in (clock * (1 - 1e-12)).tolist():
+        while coming and (coming[0][0] < now or not ready):
             _, i, k = heapq.heappop(coming)
-            heapq.heappush(ready, (ceil(Fraction((k + 1) * period, parts[names[i]])), i, k))
-        _, i, k = heapq.heappop(ready)
-        schedule.append((names[i], k))
-        if k + 1 < parts[names[i]]:
-            heapq.heappush(coming, ((k + 1) * period // parts[names[i]], i, k + 1))
-    return schedule
+            heapq.heappush(ready, ((k + 1) / weight[i], i, k))
+        due, i, k = heapq.heappop(ready)
+        yield names[i], k
+        if k + 1 < count[i]:
+            heapq.heappush(coming, (due, i, k + 1))
 
 
 def mixed(
@@ -62,34 +71,35 @@ def mixed(
     """Add ``mix_block``, ``mix_slot`` and ``in_mix`` to every document.
 
     A source's documents follow each other by a hash of the id and are cut into blocks of
-    ``block_bytes`` bytes of text; a document belongs to the block in which it starts. Read by
-    ``mix_slot``, the documents have the target weights from the start up to the slot where the
-    first source runs out; ``in_mix`` marks those before it. Without ``weights`` a source weighs
-    its bytes to the power ``1 - evenness``. Null sources form a source; null and empty texts count one byte.
+    ``block_bytes`` bytes of text; a document belongs to the block in which it starts. Every block
+    has a slot of its own. Read by ``mix_slot``, the documents have the target weights until the
+    first source runs out, and from there the weights of the sources that remain. ``in_mix`` is
+    true for all documents, unless ``weights`` are given: then it marks the part that has exactly these.
+    Without them a source weighs its bytes to the power ``1 - evenness``. Null sources form a
+    source; null and empty texts count one byte.
     """
     spark = documents.sparkSession
     own = [c for c in documents.columns if c not in ("mix_block", "mix_slot", "in_mix")]
     rows = documents.select(*own).withColumn("__size", F.greatest(F.coalesce(F.octet_length(text_col), F.lit(0)), F.lit(1)).cast("bigint"))
-    totals = {r[0]: r[1] for r in rows.groupBy(source_col).agg(F.sum("__size")).limit(period + 1).collect()}
+    sums = rows.groupBy(source_col, F.col(source_col).cast("string").alias("__source")).agg(F.sum("__size")).limit(period + 1).collect()
+    totals, written = {r[0]: r[2] for r in sums}, {r[0]: r[1] for r in sums}
     if not totals:
         return documents.select(*own, *[F.lit(0).cast("bigint").alias(c) for c in ("mix_block", "mix_slot")], F.lit(True).alias("in_mix"))
-    weights = weights or {k: v ** (1 - evenness) for k, v in totals.items()}
-    parts = whole_parts({k: weights[k] for k in totals}, period)
-    schedule = pfair_slots(parts)
-    slots = {k: [] for k in parts}
-    for slot, (name, _) in enumerate(schedule):
-        slots[name].append(slot)
     blocks = {k: ceil(v / block_bytes) for k, v in totals.items()}
-    end = min(blocks[k] // parts[k] * period + slots[k][blocks[k] % parts[k]] for k in parts)
-    table = F.explode(F.array(*[F.struct(F.lit(k).cast("string").alias("__source"), F.lit(parts[k]).alias("__parts"), F.array(*map(F.lit, v)).alias("__slots")) for k, v in slots.items()]))
-    plan = spark.range(1).select(table.alias("x")).select("x.*")
+    parts = whole_parts({k: weights[k] if weights else v ** (1 - evenness) for k, v in totals.items()}, period)
+    slots = defaultdict(list)
+    for slot, (name, _) in enumerate(pfair_slots(blocks, parts)):
+        slots[name].append(slot)
+    end = min(blocks[k] * period // parts[k] for k in parts) if weights else sum(blocks.values())
+    columns = [pa.array([written[k] for k in slots], pa.string()), pa.array(slots.values(), pa.list_(pa.int64()))]
+    plan = spark.createDataFrame(pa.table(columns, ["__source", "__slots"]))
 
     groups = max(1, ceil(sum(totals.values()) / (64 << 20)))
     order = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 31))
     keyed = rows.withColumn("__order", order).withColumn("__bucket", F.floor(F.col("__order") * groups / (1 << 31)))
     placed = running_totals(keyed, [source_col], "__bucket", ["__order", id_col, F.xxhash64(text_col)], ["__size"], prefix="__before")
     placed = placed.withColumn("mix_block", F.floor(F.col("__before__size") / block_bytes))
-    # One row a source, with as many slots in all as a period has.
+    # One row a source, with one slot a block.
     joined = placed.join(F.broadcast(plan), F.col(source_col).cast("string").eqNullSafe(F.col("__source")))
-    slot = F.floor(F.col("mix_block") / F.col("__parts")) * period + F.get("__slots", (F.col("mix_block") % F.col("__parts")).cast("int"))
+    slot = F.get("__slots", F.col("mix_block").cast("int"))
     return joined.withColumn("mix_slot", slot).withColumn("in_mix", F.col("mix_slot") < end).select(*own, "mix_block", "mix_slot", "in_mix")

@@ -92,3 +92,20 @@ def test_mixture_keeps_every_row_and_meets_the_weights(spark):
     taken = found[found["in_mix"]]
     assert abs(taken["source"].isna().mean() - 0.5) < 0.02 and taken["source"].isna().sum() > 950
     assert mixing.mixed(frame.limit(0), "doc_id", "text", "source").count() == 0
+
+
+def test_no_small_source_ends_the_mixture(spark):
+    seen, left = Counter(), {"big": 300, "mid": 100, "tiny": 1}
+    weights = {"big": 2, "mid": 1, "tiny": 1}
+    for slot, (name, k) in enumerate(mixing.pfair_slots(left, weights), 1):
+        assert seen[name] == k
+        seen[name] += 1
+        if 4 <= slot < 300:
+            assert abs(seen["big"] - 2 - (slot - 4) * 2 / 3) < 1
+    assert seen == left
+    rows = [(i, "x" * 100, "ab"[i % 3 == 0]) for i in range(3000)] + [(5000, "short", None)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = mixing.mixed(frame, "doc_id", "text", "source", block_bytes=1000).toPandas()
+    assert len(found) == len(rows) and found["in_mix"].all()
+    blocks = found.groupby(["source", "mix_block"], dropna=False)["mix_slot"].agg(["min", "max"])
+    assert (blocks["min"] == blocks["max"]).all() and sorted(blocks["min"]) == list(range(301))
