@@ -75,16 +75,18 @@ def mixed(
     has a slot of its own. Read by ``mix_slot``, the documents have the target weights until the
     first source runs out, and from there the weights of the sources that remain. ``in_mix`` is
     true for all documents, unless ``weights`` are given: then it marks the part that has exactly these.
-    Without them a source weighs its bytes to the power ``1 - evenness``. Null sources form a
-    source; null and empty texts count one byte.
+    Without them a source weighs its bytes to the power ``1 - evenness``. Weights are rounded to parts
+    of ``period``, or of ten times the number of sources if that is more. Null sources form a source;
+    null and empty texts count one byte.
     """
     spark = documents.sparkSession
     own = [c for c in documents.columns if c not in ("mix_block", "mix_slot", "in_mix")]
     rows = documents.select(*own).withColumn("__size", F.greatest(F.coalesce(F.octet_length(text_col), F.lit(0)), F.lit(1)).cast("bigint"))
-    sums = rows.groupBy(source_col, F.col(source_col).cast("string").alias("__source")).agg(F.sum("__size")).limit(period + 1).collect()
+    sums = rows.groupBy(source_col, F.col(source_col).cast("string").alias("__source")).agg(F.sum("__size")).collect()
     totals, written = {r[0]: r[2] for r in sums}, {r[0]: r[1] for r in sums}
     if not totals:
         return documents.select(*own, *[F.lit(0).cast("bigint").alias(c) for c in ("mix_block", "mix_slot")], F.lit(True).alias("in_mix"))
+    period = max(period, 10 * len(totals))
     blocks = {k: ceil(v / block_bytes) for k, v in totals.items()}
     parts = whole_parts({k: weights[k] if weights else v ** (1 - evenness) for k, v in totals.items()}, period)
     slots = defaultdict(list)

@@ -109,3 +109,9 @@ def test_no_small_source_ends_the_mixture(spark):
     assert len(found) == len(rows) and found["in_mix"].all()
     blocks = found.groupby(["source", "mix_block"], dropna=False)["mix_slot"].agg(["min", "max"])
     assert (blocks["min"] == blocks["max"]).all() and sorted(blocks["min"]) == list(range(301))
+
+
+def test_every_web_domain_may_be_a_source(spark):
+    frame = spark.range(12_000).selectExpr("id AS doc_id", "'some words' AS text", "concat('site', id % 10500, '.example') AS source")
+    found = mixing.mixed(frame, "doc_id", "text", "source")
+    assert found.agg(F.count("*"), F.countDistinct("mix_slot"), F.max("mix_slot")).first()[:] == (12_000, 10_500, 10_499)
