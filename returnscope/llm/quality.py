@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source.
 
 Fixed base rules reject very short and very repetitive texts. The other measures are
-held against limits from quantile sketches: far above (or below) the middle half of the
-texts of the same language and source. Sketches merge, so a small source borrows the
+held against limits from quantile sketches: a margin above (or below) what most texts of
+the same language and source have. Sketches merge, so a small source borrows the
 limits of its language, and a small language those of all texts.
 """
 
@@ -15,10 +15,12 @@ from returnscope.llm.storage import stored
 
 SPACE = r"[ \t\n\x0B\f\r]+"
 MIN_WORDS, MAX_REPEATED = 50, 50
-#: Measure, whether low values are odd as well, and the least spread assumed between the quartiles.
-RULES = (("symbols_per_word", False, 0.25), ("word_length", True, 0.5), ("duplicate_lines_per_ten_words", False, 0.1), ("repeated_words", False, 0.1))
-#: Limits lie this many spreads outside the quartiles.
-REACH = 4.0
+#: Measure, whether low values are odd as well, and the least margin between quantile and limit.
+RULES = (("symbols_per_word", False, 0.2), ("word_length", True, 1.5), ("duplicate_lines_per_ten_words", False, 0.25), ("repeated_words", False, 0.3))
+#: Limits start from this quantile, so that up to 15 % of odd texts in a group do not move them.
+UPPER = 0.85
+#: The margin is at least this many times the distance from the median to the quantile.
+REACH = 2.0
 #: Texts that a group needs for limits of its own.
 MIN_GROUP = 200
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -95,10 +97,10 @@ def limits(rows: DataFrame, language: str, source: str) -> DataFrame:
     for at, level in enumerate(levels):
         bounds = {}
         for name, both, least in RULES:
-            quartile = lambda q, name=name: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(name, F.lit(q)))
-            low, high = quartile(0.25), quartile(0.75)
-            reach = REACH * F.greatest(high - low, F.lit(least))
-            bounds |= {f"{name}_low": low - reach if both else F.lit(-1.0), f"{name}_high": high + reach}
+            quantile = lambda q, name=name: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(name, F.lit(q)))
+            low, middle, high = quantile(1 - UPPER), quantile(0.5), quantile(UPPER)
+            margin = lambda spread, least=least: F.greatest(REACH * spread, F.lit(least))
+            bounds |= {f"{name}_low": low - margin(middle - low) if both else F.lit(-1.0), f"{name}_high": high + margin(high - middle)}
         keys = [F.col(k) for k in ("language", "source")[: 2 - at]]
         found.append(level.where(F.col("n") >= (MIN_GROUP if at < 2 else 1)).select(*keys, F.struct(*[c.alias(k) for k, c in bounds.items()]).alias(f"limits_{at}")))
     own, by_language, overall = found

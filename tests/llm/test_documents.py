@@ -63,6 +63,25 @@ def test_measures_and_limits(spark):
     assert quality.judged(quality.measured(frame.limit(0), "text"), "lang", "source").count() == 0
 
 
+def test_labelled_junk_goes_and_clean_texts_stay(spark, sf001):
+    documents, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    rows = quality.measured(documents.join(labels.select("doc_id", "quality"), "doc_id", "left"), "text").drop("text").cache()
+    found = quality.judged(rows, "lang", "source").where("not base_failed").groupBy("quality").agg(F.count("*").alias("n"), F.count_if("kept").alias("kept"))
+    n = {r.quality: (r.n, r.kept) for r in found.collect()}
+    assert n[0][0] > 10 and n[0][1] == 0
+    assert n[1][0] > 100 and n[1][1] == n[1][0]
+
+
+def test_limits_follow_a_source_rich_in_symbols(spark):
+    # Texts made up for the test: tables with about one bar for every two words, prose, and a menu among the prose.
+    draw = random.Random(4)
+    text = lambda bars: " ".join(f"{draw.choice('abcdefgh')}{draw.randint(0, 99999)}" + "|" * (draw.random() < bars) for _ in range(100))
+    rows = [(i, text(0.5), "en", "tables") for i in range(300)] + [(1000 + i, text(0), "en", "prose") for i in range(300)] + [(2000, text(0.5), "en", "prose")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    gone = quality.judged(quality.measured(frame, "text"), "lang", "source").where("not kept")
+    assert [r.doc_id for r in gone.collect()] == [2000]
+
+
 def test_license_statements(spark):
     texts = [
         "Some words.\nReleased under the MIT License.\nMore", "This work is licensed under the GNU General Public License, version 3.",
