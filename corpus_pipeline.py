@@ -29,10 +29,15 @@ def sound(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", words=4, max_bits=4)
-    leaders = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(leaders, "doc_id", "left_semi").select(*docs.columns)
+    """Keep exactly one document of every near-duplicate group: the one with the smallest id.
+
+    Null ids come last, and of different texts with the same id each is a document of its own.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    keyed = docs.withColumn("__key", key)
+    groups = simhash.near_duplicates(keyed, "__key", "text", words=4, max_bits=4)
+    leaders = groups.select(F.col("component_id").alias("__key")).distinct()
+    return keyed.dropDuplicates(["__key"]).join(leaders, "__key", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

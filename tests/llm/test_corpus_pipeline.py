@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on documents made up for the test."""
 
+import random
+
 import corpus_pipeline
 
 DOCUMENTS = "doc_id bigint, text string, source string"
@@ -10,3 +12,12 @@ def test_mixing_keeps_all_documents_in_order(spark):
     found = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
     assert sorted(r.doc_id for r in found) == sorted(r[0] for r in rows)
     assert [r.mix_slot for r in found] == sorted(r.mix_slot for r in found)
+
+
+def test_one_document_of_every_group_stays(spark):
+    draw = random.Random(6)
+    a, b, c, d, e = (" ".join(f"w{draw.randint(0, 9999)}" for _ in range(80)) for _ in range(5))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, e), (None, e), (None, a), (None, None), (7, "")]
+    frame = spark.createDataFrame([(i, t, "s") for i, t in rows], DOCUMENTS)
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.distinct(spark, frame, "").collect()]
+    assert len(found) == 6 and set(found) == {(1, a), (2, b), (3, c), (3, d), (None, e), (7, "")}
