@@ -16,7 +16,7 @@ from returnscope.llm.storage import stored
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents in a language the classifier knows; texts without a letter go."""
+    """Drop only texts without a letter. A text in a language that no label names stays as well."""
     model = language.train(docs.where(language.teaches("doc_id")), "doc_id", "text", "lang")
     found = docs.withColumn("found", language.identify(F.col("text"), model, spark))
     return found.where(F.col("found.lang_pred") != language.UNKNOWN).select(*docs.columns)
