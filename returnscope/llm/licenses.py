@@ -3,6 +3,7 @@
 A multinomial logistic regression over sparse word n-grams names the licence family of a
 paragraph or calls it unknown. Its threshold is calibrated on paragraphs held back from
 training, and a prediction counts only if the paragraph holds a template of that family.
+A statement may be wrapped over several lines.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ from returnscope.llm.storage import saved
 
 #: Usual wording by which each family is granted.
 TEMPLATES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "released under the Apache License 2.0", "under the terms of the Apache License"),
-    "MIT": ("Released under the MIT License", "licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    "BSD": ("licensed under the BSD License", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    "ISC": ("licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2", "terms of the GNU General Public License version 2"),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3", "terms of the GNU General Public License version 3"),
-    "LGPL": ("licensed under the GNU Lesser General Public License", "terms of the GNU Lesser General Public License"),
-    "AGPL-3.0": ("licensed under the GNU Affero General Public License", "terms of the GNU Affero General Public License"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "released under the Apache License 2.0", "under the terms of the Apache License", "distributed under the Apache License"),
+    "MIT": ("Released under the MIT License", "licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy", "distributed under the MIT License", "available under the MIT License"),
+    "BSD": ("licensed under the BSD License", "Redistribution and use in source and binary forms, with or without modification, are permitted", "released under the BSD License", "distributed under the BSD License"),
+    "ISC": ("licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose", "released under the ISC License", "distributed under the ISC License"),
+    "GPL-2.0": ("licensed under the GNU General Public License, version 2", "terms of the GNU General Public License version 2", "terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"),
+    "GPL-3.0": ("licensed under the GNU General Public License, version 3", "terms of the GNU General Public License version 3", "terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    "LGPL": ("licensed under the GNU Lesser General Public License", "terms of the GNU Lesser General Public License", "terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    "AGPL-3.0": ("licensed under the GNU Affero General Public License", "terms of the GNU Affero General Public License", "terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     "MPL-2.0": ("subject to the terms of the Mozilla Public License", "licensed under the Mozilla Public License"),
-    "CC0-1.0": ("dedicated to the public domain under CC0", "licensed under CC0 1.0 Universal"),
+    "CC0-1.0": ("dedicated to the public domain under CC0", "licensed under CC0 1.0 Universal", "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
     "CC-BY-4.0": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
@@ -40,11 +41,18 @@ OTHER = (
     "She studied at MIT before joining the firm", "The apache helicopter landed at noon", "Please read the license agreement before you install",
 )
 #: Text around a statement in the training rows; the bar stands for the statement.
-AROUND = ("|", "This work is |", "This file is | .", "Copyright 2020 the authors . |", "| See the file LICENSE for details .", "The code is | unless stated otherwise .")
+AROUND = (
+    "|", "This work is |", "This file is | .", "Copyright 2020 the authors . |", "| See the file LICENSE for details .", "The code is | unless stated otherwise .",
+    "This program is free software : you can redistribute it and/or modify it under the | , or ( at your option ) any later version .",
+    "| provided that the following conditions are met : redistributions of source code must retain the above copyright notice , this list of conditions and the following disclaimer .",
+    "| . This program is distributed in the hope that it will be useful , but without any warranty .",
+)
 #: Every template has one of these words, so other paragraphs cannot be confirmed.
 CUE = r"(?i)licen[sc]e|permission|redistribution|public domain"
 FAMILIES = ("unknown", *TEMPLATES)
 SHINGLE, SIMILARITY = 5, 0.8
+#: Lines over which a statement may be wrapped.
+SPAN = 6
 
 
 def _words(text: Column) -> Column:
@@ -88,26 +96,50 @@ def train(paragraphs: DataFrame, *, sample: int = 500) -> tuple[PipelineModel, f
     return model, min(0.9, max(0.5, reached or 0.0))
 
 
+def _passages(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line near a cue, the ``passage`` that begins with it and the ``rest`` of that passage; a blank line ends a passage."""
+    lines = documents.where(F.col(text_col).rlike(CUE)).select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines"))
+    cues = lines.withColumn("cues", F.transform("lines", lambda x: x.rlike(CUE)))
+    near = lambda i: F.array_contains(F.slice("cues", i + 1, SPAN), True)
+    starts = cues.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), near))
+    passage = lambda i: F.regexp_replace(F.array_join(F.slice("lines", i + 1, SPAN), "\n"), r"(?s)\n[ \t\r]*(\n.*|$)", "")
+    found = starts.select("id", F.explode(F.transform("starts", lambda i: F.struct(i.alias("paragraph"), F.get("lines", i).alias("line"), passage(i).alias("passage")))).alias("x"))
+    return found.select("id", "x.*").withColumn("rest", F.regexp_replace("passage", r"^[^\n]*\n?", ""))
+
+
 def license_statements(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row a licence statement: ``id_col``, ``paragraph`` (line number from 0), ``license``, ``probability``, ``similarity``, ``statement``.
+    """One row a licence statement: ``id_col``, ``paragraph`` (number from 0 of its first line), ``license``, ``probability``, ``similarity``, ``statement``.
 
-    ``similarity`` is the share of a template's five-word shingles that the paragraph holds, at least 0.8.
-    Null and empty texts have no statement; repeated rows have theirs each time.
+    ``similarity`` is the share of a template's five-word shingles that the statement holds, at least 0.8.
+    A statement is a single line or, if no line holds a template, up to six lines without a blank one
+    between them. Null and empty texts have no statement; repeated rows have theirs each time.
     """
-    lines = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
-    model, least = train(lines.select("text").where(~F.col("text").rlike(CUE)))
-    scored = model.transform(lines.where(F.col("text").rlike(CUE)).withColumn("words", _words(F.col("text"))))
-    known = F.create_map(*[c for k, v in TEMPLATES.items() for c in (F.lit(k), F.array(*[_shingles(_words(F.lit(t))) for t in v]))])
-    named = scored.select(
+    # Of texts with a cue, a line without one may still belong to a statement.
+    plain = documents.where(~F.col(text_col).rlike(CUE))
+    model, least = train(plain.select(F.explode(F.split(text_col, "\n")).alias("text")))
+    templates = {k: F.array(*[_shingles(_words(F.lit(t))) for t in v]) for k, v in TEMPLATES.items()}
+    known = F.create_map(*[c for k, v in templates.items() for c in (F.lit(k), v)])
+    share = lambda shingles: lambda t: F.size(F.array_intersect(t, shingles)) / F.size(t)
+    holds = lambda shingles: F.exists(F.concat(*templates.values()), lambda t: share(shingles)(t) >= SIMILARITY)
+    shingled = _passages(documents, id_col, text_col).withColumns({f"{c}_shingles": _shingles(_words(F.col(c))) for c in ("line", "passage", "rest")})
+    held = shingled.where(holds(F.col("passage_shingles"))).withColumn("whole", holds(F.col("line_shingles")))
+    chosen = held.select(
         "id",
         "paragraph",
+        "whole",
+        "rest_shingles",
+        F.when(F.col("whole"), F.col("line")).otherwise(F.col("passage")).alias("statement"),
+        F.when(F.col("whole"), F.col("line_shingles")).otherwise(F.col("passage_shingles")).alias("shingles"),
+    )
+    named = model.transform(chosen.withColumn("words", _words(F.col("statement")))).select(
+        *chosen.columns,
         F.get(_literals(FAMILIES), F.col("prediction").cast("int")).alias("license"),
         F.array_max(vector_to_array("probability")).alias("probability"),
-        _shingles(F.col("words")).alias("shingles"),
-        F.col("text").alias("statement"),
-    ).where((F.col("license") != "unknown") & (F.col("probability") >= least))
-    share = lambda t: F.size(F.array_intersect(t, F.col("shingles"))) / F.size(t)
-    confirmed = named.withColumn("similarity", F.array_max(F.transform(F.element_at(known, F.col("license")), share)))
-    return confirmed.where(F.col("similarity") >= SIMILARITY).select(
+    )
+    best = lambda shingles: F.array_max(F.transform(F.element_at(known, F.col("license")), share(F.col(shingles))))
+    believed = named.where((F.col("license") != "unknown") & (F.col("probability") >= least)).withColumn("similarity", best("shingles"))
+    # A wrapped statement begins with the last line that it cannot do without.
+    begins = F.col("whole") | (best("rest_shingles") < SIMILARITY)
+    return believed.where((F.col("similarity") >= SIMILARITY) & begins).select(
         F.col("id").alias(id_col), "paragraph", "license", "probability", "similarity", "statement"
     )

@@ -93,6 +93,22 @@ def test_license_statements(spark):
     assert all(re.search(licenses.CUE, t) for v in licenses.TEMPLATES.values() for t in v)
 
 
+def test_official_notices_count_wrapped_and_unwrapped(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    notices = {
+        "GPL-3.0": gnu.format("", 3),
+        "GPL-2.0": gnu.format("", 2),
+        "LGPL": "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+        "BSD": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+        "MIT": "This package is distributed\nunder the MIT license.",
+    }
+    texts = [(k, f"A tool for tables.\n\n{x}\n\nIt reads files.") for k, v in notices.items() for x in (v, v.replace("\n", " "))]
+    texts.append(("MIT", "Released under the MIT License.\nReleased under the MIT License."))
+    frame = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id bigint, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.license_statements(frame, "doc_id", "text").collect())
+    assert found == [(i, k) for i, (k, _) in enumerate(texts)] + [(len(texts) - 1, "MIT")]
+
+
 def test_schedule_stays_within_a_block():
     parts = mixing.whole_parts({"a": 0.52, "b": 0.3, None: 0.11, "c": 0.07}, 500)
     seen = Counter()
