@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.llm import language, licenses, mixing, packing, quality, simhash, token_counts, token_files, vectors, warc
+from returnscope.llm import filter_audit, language, licenses, mixing, packing, quality, simhash, token_counts, token_files, toxicity
+from returnscope.llm import vector_codes as codes
+from returnscope.llm import vectors, warc
 from returnscope.llm.storage import stored
 from returnscope.session import new_run_folder
 
@@ -82,3 +84,23 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence statement in the documents with its family."""
     return licenses.license_statements(_table(spark, folder, "documents"), "doc_id", "text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and toxic passages of every document, learned from two thirds of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    held_out = F.coalesce(remainder == 1, F.lit(False))
+    model = toxicity.train(documents, _table(spark, folder, "labels").where(~held_out), "doc_id", "text", "toxic")
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.score_texts(F.col("text"), model, spark).alias("s"))
+    return scored.select("doc_id", "held_out", "s.score", (F.col("s.score") >= 0.7).cast("int").alias("predicted"), "s.passages")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code and exact error of every embedding, with codebooks of 256 entries refined over four rounds."""
+    return codes.vector_codes(_table(spark, folder, "embeddings"), "vec_id", "embedding", "label", parts=4, entries=256, rounds=4, scale=1024)
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each language, step by step, in every order they could run in."""
+    return filter_audit.filter_orders(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "doc_id", "text", "lang")
