@@ -50,7 +50,8 @@ def log_odds(counts: pd.DataFrame, toxic: int, others: int) -> dict[str, float]:
         before = row.token[:-1][:STEM]
         while before not in share:
             before = before[:-1]
-        own = share[row.token] = (row.toxic + PRIOR * share[before]) / (row.toxic + row.clean + PRIOR)
+        own = (row.toxic + PRIOR * share[before]) / (row.toxic + row.clean + PRIOR)
+        own = share[row.token] = min(max(own, 1e-6), 1 - 1e-6)
         odds[row.token] = round(float(np.log(own / (1 - own) * (1 - base) / base)), 2)
     return {t: x for t, x in odds.items() if not t or x != odds.get(t[:-1][:STEM])}
 

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,12 @@ def test_segments_equal_their_definition():
         assert toxicity.segments(np.array(scores, float)) == maximal_segments(scores)
 
 
+def test_log_odds_stay_finite_for_words_of_toxic_texts_alone():
+    counts = pd.DataFrame([("gruxelion"[:k], 9000, 0) for k in range(1, 10)] + [("a", 0, 9000)], columns=["token", "toxic", "clean"])
+    odds = toxicity.log_odds(counts, 9000, 9000)
+    assert 10 < odds["gruxelion"] < 20 and odds["a"] < -5
+
+
 @pytest.fixture(scope="module")
 def taught(spark):
     # Made-up words: texts labelled toxic hold inflected forms of two invented insults.
