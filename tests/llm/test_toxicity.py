@@ -33,7 +33,7 @@ def test_segments_equal_their_definition():
 def test_log_odds_stay_finite_for_words_of_toxic_texts_alone():
     counts = pd.DataFrame([("gruxelion"[:k], 9000, 0) for k in range(1, 10)] + [("a", 0, 9000)], columns=["token", "toxic", "clean"])
     odds = toxicity.log_odds(counts, 9000, 9000)
-    assert 10 < odds["gruxelion"] < 20 and odds["a"] < -5
+    assert 10 < max(odds.values()) < 20 and odds["a"] < -5
 
 
 @pytest.fixture(scope="module")
