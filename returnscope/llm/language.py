@@ -8,7 +8,6 @@ how well its classifier does, and is flagged where the runner-up comes close.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import product
 
@@ -20,12 +19,16 @@ from pyspark.sql import functions as F
 from returnscope.operators.windows import top_k_per_group
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 FEATURES = 1 << 12
 #: ASCII bytes that are no letter count as one separator.
 _FOLD = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as a half or a circled two are none."""
+    return any(map(str.isalpha, text))
+
+
 def trigram_vector(text: str) -> np.ndarray:
     """Unit vector of the square roots of the hashed trigram counts of a whole text."""
     data, counts = np.frombuffer(f" {text.lower()} ".encode(), np.uint8), np.zeros(FEATURES)
@@ -59,7 +62,7 @@ class LanguageModel:
 
     def predict(self, text: str | None, margin: float = 0.2) -> tuple[str, float, bool]:
         """Language, score from 0 to 1 and whether the choice is ambiguous (no letter, or a runner-up within ``margin``)."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not has_letter(text) or not self.languages:
             return UNKNOWN, 0.0, True
         votes = trigram_vector(text) @ self.coefficients + self.intercepts
         loss = np.logaddexp(0, -self.codes * votes) @ self.weights
@@ -81,7 +84,7 @@ def train(labelled: DataFrame, id_col: str, text_col: str, language_col: str, *,
 
     @F.pandas_udf("binary")
     def vector(texts: pd.Series) -> pd.Series:
-        return pd.Series([trigram_vector(t).astype("<f4").tobytes() if LETTER.search(t) else None for t in texts])
+        return pd.Series([trigram_vector(t).astype("<f4").tobytes() if has_letter(t) else None for t in texts])
 
     # The chosen ids number at most per_language for each language, so they fit into every task.
     chosen = rows.join(F.broadcast(ids.select("id", "language").distinct()), ["id", "language"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,22 +31,26 @@ def token_pieces(documents: DataFrame, id_col: str, text_col: str, tokenizer: st
     definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
     end = end_id.to_bytes(4, "little")
 
-    def cut(frames):
+    def cut(batches):
         encode = id_encoder(definition.value)
-        for frame in frames:
+        for batch in batches:
             rows = []
-            for doc, text in zip(frame["id"], frame["text"], strict=True):
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = encode(text) + end
                 n = len(ids) // 4
                 to = (n - 1) % max_tokens + 1
                 at = 0
                 for piece in range(-(-n // max_tokens)):
-                    rows.append((doc, piece, at, to - at, zlib.crc32(ids[4 * at : 4 * to])))
+                    rows.append((row, piece, at, to - at, zlib.crc32(ids[4 * at : 4 * to])))
                     at, to = to, to + max_tokens
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"]).astype({"id": frame["id"].dtype})
+            if rows:
+                row, piece, *others = map(pa.array, zip(*rows, strict=True))
+                # Ids stay Arrow values: pandas would turn large ones beside a null into rounded numbers.
+                columns = [batch.column("id").take(row), piece.cast(pa.int32()), *others]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32"])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    pieces = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
+    pieces = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
     )
     return pieces.withColumnRenamed("id", id_col)
@@ -96,8 +100,8 @@ def pack(
     groups = -(-pieces.count() // group_pieces) or 1
     dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(id_col, "piece", "ids_crc32"), F.lit(groups)))
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", id_col, "piece"], ascending=[False, True, True], ignore_index=True)
+    def fill(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("length", "descending"), (id_col, "ascending"), ("piece", "ascending")])
         length = group["length"].to_numpy()
         if length[0] > capacity[0] or length[0] ** 2 > capacity[2]:
             raise ValueError(f"a piece of {length[0]} tokens exceeds the capacity of a sequence")
@@ -107,7 +111,8 @@ def pack(
         first = np.r_[True, bins[place][1:] != bins[place][:-1]]
         offset = np.empty(len(length), np.int64)
         offset[place] = before - np.maximum.accumulate(np.where(first, before, 0))
-        return group.assign(sequence_id=group["sequence_id"] * (1 << 32) + bins, offset=offset)
+        named = group["sequence_id"][0].as_py() * (1 << 32) + bins
+        return group.drop_columns("sequence_id").append_column("sequence_id", pa.array(named)).append_column("offset", pa.array(offset))
 
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in dealt.schema)}, offset bigint"
-    return dealt.groupBy("sequence_id").applyInPandas(fill, schema)
+    return dealt.groupBy("sequence_id").applyInArrow(fill, schema)

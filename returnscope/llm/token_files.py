@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,44 +110,46 @@ def write_token_files(
         file.write(trained)
     dictionary = spark.sparkContext.broadcast(trained)
 
-    def encode(frames):
+    def encode(batches):
         compress = _codec(dictionary.value)[0].compress
-        for frame in frames:
-            tokens, crc, packed = [], [], []
-            for text in frame["text"]:
+        for batch in batches:
+            tokens, packed = [], []
+            for text in batch.column("text").to_pylist():
                 ids, short = serialized(text)
                 tokens.append(len(ids) // 4)
-                crc.append(zlib.crc32(ids))
                 packed.append(compress(short))
-            shard = np.searchsorted(bounds, frame["id"].fillna(-np.inf).to_numpy(float), side="right").astype(np.int32)
-            yield pd.DataFrame({"shard": shard, "id": frame["id"], "tokens": tokens, "crc": crc, "frame": packed})
+            # Rounded ids are good enough to find the shard, not to be written.
+            rounded = batch.column("id").cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy(zero_copy_only=False)
+            shard = np.searchsorted(bounds, rounded, side="right").astype(np.int32)
+            columns = [pa.array(shard), batch.column("id"), pa.array(tokens, pa.int64()), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "id", "tokens", "frame"])
 
-    def write(frames):
+    def write(batches):
         shard, file, index, name = None, None, [], ""
 
         def close():
             at = file.tell()
             file.write(np.array(index, INDEX).tobytes() + struct.pack(FOOTER, at, len(index), MAGIC))
             file.close()
-            return pd.DataFrame({"shard": [shard], "file": [name], "tokens": [sum(x[4] for x in index)]})
+            columns = [pa.array([shard], pa.int32()), pa.array([name]), pa.array([sum(x[4] for x in index)], pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["shard", "file", "tokens"])
 
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                if row.shard != shard:
+        for batch in batches:
+            for own, doc, tokens, frame in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if own != shard:
                     if file:
                         yield close()
-                    shard, index, name = row.shard, [], f"shard-{row.shard:08d}-{uuid.uuid4().hex}"
+                    shard, index, name = own, [], f"shard-{own:08d}-{uuid.uuid4().hex}"
                     file = open_filesystem(f"{folder}/{name}")[0].open_output_stream(f"{path}/{name}")
                     file.write(struct.pack(HEADER, MAGIC, hashlib.sha256(dictionary.value).digest(), width))
-                missing = pd.isna(row.id)
-                index.append((0 if missing else row.id, missing, file.tell(), len(row.frame), row.tokens))
-                file.write(row.frame)
+                index.append((doc or 0, doc is None, file.tell(), len(frame), tokens))
+                file.write(frame)
         if file:
             yield close()
 
-    frames = rows.mapInPandas(encode, "shard int, id bigint, tokens bigint, crc bigint, frame binary")
-    ordered = frames.repartition(len(steps) + 1, "shard").sortWithinPartitions("shard", F.col("id").asc_nulls_first(), "crc")
-    ordered.mapInPandas(write, "shard int, file string, tokens bigint").write.parquet(f"{folder}/shards")
+    frames = rows.mapInArrow(encode, "shard int, id bigint, tokens bigint, frame binary")
+    ordered = frames.repartitionById(len(steps) + 1, F.col("shard")).sortWithinPartitions("shard", F.col("id").asc_nulls_first(), "frame")
+    ordered.mapInArrow(write, "shard int, file string, tokens bigint").write.parquet(f"{folder}/shards")
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     spark.read.parquet(f"{folder}/shards").withColumn("start", before).write.parquet(f"{folder}/manifest")
 

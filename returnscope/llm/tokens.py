@@ -14,7 +14,8 @@ UNIT = re.compile(
 )
 #: Other white space, next to which the split pattern looks further than a unit.
 OTHER_SPACE = re.compile("[\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-CACHED_UNITS, CACHED_LENGTH = 400_000, 40
+#: Units remembered in each of two generations, and their greatest length.
+CACHED_UNITS, CACHED_LENGTH = 200_000, 40
 
 
 class IdEncoder(dict[str, bytes]):
@@ -27,25 +28,30 @@ class IdEncoder(dict[str, bytes]):
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.model = self.tokenizer.model
         self.spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, unit: str) -> bytes:
+        ids = self.older.get(unit) or self.encoded(unit)
+        if len(unit) <= CACHED_LENGTH:
+            self[unit] = ids
+        return ids
+
+    def encoded(self, unit: str) -> bytes:
         if unit.removeprefix(" ").isalpha():  # one word needs no splitting, and the model alone is quicker
             spelled = unit.replace(" ", "Ġ") if unit.isascii() else self.spelled(unit)[0][0]
             found = [token.id for token in self.model.tokenize(spelled)]
         else:
             found = self.tokenizer.encode(unit, add_special_tokens=False).ids
-        ids = struct.pack(f"<{len(found)}I", *found)
-        if len(unit) <= CACHED_LENGTH:
-            self[unit] = ids
-        return ids
+        return struct.pack(f"<{len(found)}I", *found)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self) > CACHED_UNITS:
+        if len(self) > CACHED_UNITS:  # units in use move on from the older generation, the others are forgotten
+            self.older = dict(self)
             self.clear()
         if OTHER_SPACE.search(text):
-            return self.__missing__(text)
+            return self.encoded(text)
         return b"".join(map(self.__getitem__, UNIT.findall(text)))
 
 

@@ -84,7 +84,8 @@ def _refined(parts: DataFrame, books: list[np.ndarray]) -> list[np.ndarray]:
                 np.add.at(count[place], code, n[order])
         for place, (t, n) in enumerate(zip(total, count, strict=True)):
             used = np.flatnonzero(n)
-            yield pd.DataFrame({"place": place, "entry": used, "n": n[used], "total": list(t[used])})
+            if len(used):  # Arrow cannot tell the type of an empty column of arrays
+                yield pd.DataFrame({"place": place, "entry": used, "n": n[used], "total": list(t[used])})
 
     found = parts.mapInPandas(sums, "place int, entry int, n bigint, total array<bigint>")
     width = books[0].shape[1]

@@ -18,6 +18,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,14 +125,13 @@ def write_packages(
     files, path = open_filesystem(folder)
     files.create_dir(path, recursive=True)
 
-    def records(frames):
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                page, first = (None if pd.isna(x) else int(x) for x in (row.page_id, row.refers_to))
-                yield gzip.compress(warc_record(page, row.url, bytes(row.payload), first), 5, mtime=0)
+    def records(batches):
+        for batch in batches:
+            for page, url, payload, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                yield gzip.compress(warc_record(page, url, payload, first), 5, mtime=0)
 
-    def write(frames):
-        left, more = records(frames), True
+    def write(batches):
+        left, more = records(batches), True
         while more:
             first = next(left, None)
             if first is None:
@@ -147,9 +147,9 @@ def write_packages(
                         record = next(left, None) if len(lines) < package_records else None
                 package.writestr(LINES, "\n".join(lines))
             more = len(lines) == package_records
-            yield pd.DataFrame({"file": [name], "records": [len(lines)]})
+            yield pa.RecordBatch.from_pydict({"file": [name], "records": [len(lines)]})
 
-    linked.mapInPandas(write, "file string, records bigint").write.parquet(f"{folder}/packages")
+    linked.mapInArrow(write, "file string, records bigint").write.parquet(f"{folder}/packages")
 
 
 def read_packages(spark: SparkSession, folder: str, *, with_payload: bool = False) -> DataFrame:
@@ -179,7 +179,7 @@ def read_packages(spark: SparkSession, folder: str, *, with_payload: bool = Fals
                 yield table(rows)
 
     def table(rows):
-        out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
+        out = pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"], dtype=object)
         return out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
     schema = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"

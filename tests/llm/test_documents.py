@@ -150,3 +150,9 @@ def test_every_web_domain_may_be_a_source(spark):
     frame = spark.range(12_000).selectExpr("id AS doc_id", "'some words' AS text", "concat('site', id % 10500, '.example') AS source")
     found = mixing.mixed(frame, "doc_id", "text", "source")
     assert found.agg(F.count("*"), F.countDistinct("mix_slot"), F.max("mix_slot")).first()[:] == (12_000, 10_500, 10_499)
+
+
+def test_number_signs_are_no_letters(spark):
+    rows = spark.createDataFrame([(i, "ein kleiner Text", "de") for i in range(20)], "id bigint, text string, lang string")
+    model = language.train(rows, "id", "text", "lang")
+    assert [model.predict(t)[0] for t in ("½ ² ③", "½ x", "éa", "12 _")] == ["und", "de", "de", "und"]

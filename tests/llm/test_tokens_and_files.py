@@ -45,8 +45,12 @@ def test_pretokens_give_the_ids_and_counts_of_whole_texts(tokenizers_dir):
 
 
 def test_packing_keeps_every_token_once(spark, tokenizers_dir):
-    frame, _ = documents(spark)
+    frame, texts = documents(spark)
     pieces = packing.token_pieces(frame, "doc_id", "text", f"{tokenizers_dir}/byte_bpe_50k.json", end_id=0, max_tokens=64)
+    whole = Tokenizer.from_file(f"{tokenizers_dir}/byte_bpe_50k.json")
+    for row in pieces.where("doc_id is not null").collect():
+        ids = np.array([*whole.encode(texts[row.doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
+        assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length].tobytes())
     packed = packing.pack(pieces, "doc_id", max_tokens=64).toPandas().sort_values(["sequence_id", "offset"])
     used = packed.groupby("sequence_id")["length"]
     assert (packed["offset"] == used.cumsum() - packed["length"]).all() and used.sum().max() <= 64
@@ -103,6 +107,20 @@ def test_archives_round_trip_with_revisits(spark, tmp_path):
     assert warc.read_packages(spark, f"file://{tmp_path}/long").where("record_type = 'revisit'").count() == 0
 
 
+def test_large_ids_stay_exact_beside_nulls(spark, tokenizers_dir, tmp_path):
+    big = 2**53 + 1
+    ids = {big, big + 1, -big, None}
+    frame = spark.createDataFrame([(i, "http://example.com", "same text") for i in ids], "id bigint, url string, text string").coalesce(1)
+    name = f"{tokenizers_dir}/byte_bpe_50k.json"
+    assert {r.id for r in packing.pack(packing.token_pieces(frame, "id", "text", name), "id").collect()} == ids
+    token_files.write_token_files(frame, "id", "text", name, f"file://{tmp_path}/ids", end_id=2, shard_documents=2)
+    assert [r.id for r in token_files.read_token_files(spark, f"file://{tmp_path}/ids").orderBy("start").collect()] == [None, -big, big, big + 1]
+    assert token_files.read_document(spark, f"file://{tmp_path}/ids", big) is not None
+    warc.write_packages(frame.where("id is null or id > 0"), "id", "url", "text", f"file://{tmp_path}/web")
+    found = {r.page_id: r.refers_to for r in warc.read_packages(spark, f"file://{tmp_path}/web").collect()}
+    assert found == {None: big, big: None, big + 1: big}
+
+
 def test_zip64_directories(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 2)
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
