@@ -52,7 +52,10 @@ def diagnosis_benchmark_of(splits: DataFrame, detection: DataFrame, seed: int =
         *evaluate.metric_columns(),
     )
     intervals = evaluate.bootstrap_precision_recall(counts, key="split", seed=seed)
-    return metrics.join(intervals, "split", "left"), detail
+    # A split may have no scenario at all, and still is part of the result.
+    every = splits.sparkSession.createDataFrame([(s,) for s in ("dev", "validation", "test")], "split string")
+    result = every.join(metrics, "split", "left").join(intervals, "split", "left")
+    return result.fillna(0, ["n_scenarios", "tp", "fp", "tn", "fn"]), detail
 
 
 # --- registered jobs -------------------------------------------------------

@@ -14,10 +14,7 @@ from returnscope.sources import exports, incremental, marketplace, payments
 from returnscope.sources.tables import order_lines, read_table
 from returnscope.streaming import webhooks
 
-CANONICAL_UNION_COLUMNS = (
-    "organization_id", "source_kind", "order_id", "order_date", "amount", "product_id", "category", "region",
-    "fulfilment_method", "shipping_service", "return_event", "refund_event", "available_fields",
-)
+CANONICAL_UNION_COLUMNS = (ORG, "source_kind", *CANONICAL_FIELDS, "available_fields")
 
 
 def _export_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:

@@ -8,6 +8,8 @@ a DataFrame; jobs whose result is a stored table also write it to ``out``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def raw_row_counts(lines: DataFrame) -> DataFrame:
 
 
 def readiness_gate_tables(
-    spark: SparkSession, root: str, out: str, as_of=quality.DEFAULT_AS_OF, table: str = "order_lines"
+    spark: SparkSession, root: str, out: str, as_of=quality.DEFAULT_AS_OF, table: str | Sequence[str] = "order_lines"
 ) -> tuple[DataFrame, DataFrame]:
     """Write the grouped order lines and the readiness report; return the
     order-level orders and the report, both read back from the store."""

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from returnscope.functions.columns import join_null_safe
-from returnscope.operators import dedup, features, model, quality, rollup
+from returnscope.operators import features, group_models, model
 from returnscope.plans.modeling import split_orders
-from returnscope.plans.orders import raw_row_counts, stored_orders
+from returnscope.plans.orders import readiness_gate_tables, stored_orders
 from returnscope.schema import ORG
-from returnscope.session import new_run_folder, read_stored
-from returnscope.sources.tables import order_lines, read_table
-
+from returnscope.session import new_run_folder, path_exists, read_stored
+from returnscope.sources.tables import read_table
 
 
 def model_features(orders: DataFrame, hidden: DataFrame) -> DataFrame:
@@ -129,47 +128,42 @@ def train_return_risk_model(spark: SparkSession, root: str, out: str | None = No
     return data.select(ORG).distinct().join(trained, ORG, "left").withColumn("reason", reason)
 
 
-def ready_organizations(spark: SparkSession, root: str) -> list[str]:
-    """Organizations whose readiness gate is READY (one row per tenant)."""
-    lines = order_lines(spark, root)
-    orders = rollup.order_level_rollup(dedup.exact_duplicate_drop(lines))
-    gate = quality.readiness_gate(quality.organization_profile(orders), raw_row_counts(lines))
-    return sorted(r[0] for r in gate.filter(F.col("status") == "READY").select(ORG).collect())
-
+def joint_models(orders: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Logistic models of all organizations, fitted together on their training orders, and the inputs of every split order.
 
-SCORE_SCHEMA = "organization_id string, order_id string, score double"
+    Models saved in ``<out>/models`` by an earlier call are used again.
+    """
+    data = training_table(orders, f"{out}/training_table")
+    numeric = features.feature_columns(data.drop("split", "return_event"))
+    inputs = group_models.model_inputs(data, numeric)
+    if not path_exists(orders.sparkSession, f"{out}/models"):
+        taught = inputs.where("split = 'train'").withColumn("label", F.col("return_event"))
+        group_models.fit_groups(taught, [ORG], numeric).write.parquet(f"{out}/models")
+    return read_stored(orders.sparkSession, f"{out}/models"), inputs
 
 
 def score_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Test-split orders of READY organizations scored by their own model."""
+    """Test-split orders of every organization that passes the readiness gate, scored by its own model."""
     out = out or new_run_folder(spark, "scoring")
-    ready = ready_organizations(spark, root)
-    if not ready:
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    models, data = train(_orders(spark, root), out, organizations=ready)
-    scored = model.score_tenants(models, data.filter(F.col("split") == "test"))
-    return scored if scored is not None else spark.createDataFrame([], SCORE_SCHEMA)
+    orders, report = readiness_gate_tables(spark, root, out, table=("order_lines", "settled_order_lines"))
+    ready = orders.join(report.where("status = 'READY'").select(ORG), ORG, "left_semi")
+    models, inputs = joint_models(ready, out)
+    return group_models.score_groups(inputs.where("split = 'test'"), models, [ORG]).select(ORG, "order_id", "score")
 
 
 def feature_importance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The ten strongest features of the model chosen for each organization, logistic or trees."""
     out = out or new_run_folder(spark, "training")
-    models, _ = train(_orders(spark, root), out)
+    models, _ = train(_orders(spark, root), out, include_trees=True)
     return model.feature_importance(model.feature_weights(spark, models))
 
 
 def order_explanations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The three features that move the logistic score of each test order most."""
     out = out or new_run_folder(spark, "training")
-    models, data = train(_orders(spark, root), out, include_trees=False)
-    test = data.filter(F.col("split") == "test")
-    parts = [model.explain(m, test) for m in models]
-    if not parts:
-        return spark.createDataFrame(
-            [], "organization_id string, order_id string, top_features array<string>, contributions array<struct<feature:string,contribution:double>>"
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    models, inputs = joint_models(_orders(spark, root), out)
+    explained = group_models.explain_groups(inputs.where("split = 'test'"), models, [ORG], top=3)
+    return explained.select(ORG, "order_id", F.col("contributions.feature").alias("top_features"), "contributions")
 
 
 def model_version_ledger(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,7 @@ def as_instants(df: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(spark: SparkSession, root: str, table: str = "order_lines") -> DataFrame:
-    """Canonical order lines from ``table``."""
-    return read_table(spark, root, table)
+def order_lines(spark: SparkSession, root: str, table: str | Sequence[str] = "order_lines") -> DataFrame:
+    """Canonical order lines from ``table``, or the rows of several tables together."""
+    names = [table] if isinstance(table, str) else table
+    return reduce(DataFrame.unionByName, [read_table(spark, root, name) for name in names])

@@ -12,7 +12,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from returnscope.operators import model
+from returnscope.operators import group_models, model
 from returnscope.plans import benchmark, events, ingest, insights, pipeline, training
 from returnscope.sources import exports
 from returnscope.sources.tables import read_table
@@ -48,16 +48,25 @@ def test_diagnosis_benchmark_counts_match_detail(spark):
 
 
 def test_explanations_equal_brute_force(spark, tmp_path):
-    models, data = training.train(synthetic_orders(spark, n=400), str(tmp_path), include_trees=False)
-    m = models[0]
-    test = data.filter(F.col("split") == "test")
-    got = {r.order_id: r.top_features for r in model.explain(m, test).collect()}
-    raw = {r.order_id: r["__raw"].toArray() for r in m.logistic.transform(test).select("order_id", "__raw").collect()}
-    weights = model.logistic_weights(m)
-    for order_id, values in raw.items():
-        contrib = [(n, w * (v if abs(v) <= 1 else 1.0)) for n, w, v in zip(m.logistic_feature_names, weights, values) if v != 0]
-        contrib.sort(key=lambda c: -abs(c[1]))
-        assert got[order_id] == [c[0] for c in contrib[:3]]
+    models, inputs = training.joint_models(synthetic_orders(spark, n=400), str(tmp_path))
+    (m,) = models.collect()
+    weight, n = dict(zip(m.features, m.weights)), len(m.slopes)
+    explained = group_models.explain_groups(inputs.where("split = 'test'"), models, ["organization_id"]).collect()
+    assert len(explained) == inputs.where("split = 'test'").count() > 0
+    for r in explained:
+        parts = [(f, weight[f] * (v if abs(v) <= 1 else 1.0)) for f, v in zip(m.features[:n], r["values"]) if v != 0]
+        parts += [(k, weight[k]) for k in r.kinds if k in weight]
+        parts.sort(key=lambda c: (-abs(c[1]), c[0]))
+        assert [c.feature for c in r.contributions] == [f for f, _ in parts[:3]]
+    again, _ = training.joint_models(synthetic_orders(spark, n=60), str(tmp_path))
+    assert again.select("n_train").collect() == models.select("n_train").collect()  # saved models are used again
+
+
+def test_splits_without_scenarios_are_listed(spark):
+    rows = spark.createDataFrame([(1, "f", True, "target_segment", True)] * 3, "scenario_id bigint, family string, planted_effect boolean, segment string, return_event boolean")
+    result, _ = benchmark.diagnosis_benchmark_of(benchmark.benchmark_split_of(rows), benchmark.diagnosis.scenario_detection(rows))
+    found = {r.split: (r.n_scenarios, r.tp + r.fp + r.tn + r.fn, r.precision) for r in result.collect()}
+    assert found["dev"] == found["validation"] == (0, 0, None) and found["test"][:2] == (1, 1)
 
 
 def test_approximate_amount_drift_close_to_exact(spark):
