@@ -57,7 +57,7 @@ def claim_review_batch(spark: SparkSession, root: str, store: str | None = None)
         "confidence", "supporting", "contradictory", "missing", "human_review_recommended", "image_signal",
     )
     tenant_store.store_records(tenant_store.as_records(out, "claim_review", F.col("claim_id")), store)
-    return read_stored(spark, store).filter(F.col("kind") == "claim_review").select(
+    return tenant_store.read_records(spark, store).filter(F.col("kind") == "claim_review").select(
         F.from_json("value", out.schema).alias("r")
     ).select("r.*")
 

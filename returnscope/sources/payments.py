@@ -9,6 +9,8 @@ as returned. The refund flag is an existence join on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _page_items(pages: DataFrame, sources: DataFrame, entity: str) -> DataFrame:
     return (
         pages.filter(F.col("entity") == entity)
         .join(org, "data_source_id", "left")
-        .select(ORG, "page_id", F.explode("items").alias("item"))
+        .select(ORG, "page_id", "fetched_at", F.posexplode("items").alias("place", "item"))
     )
 
 
@@ -33,8 +35,11 @@ def refunded_payment_ids(pages: DataFrame, sources: DataFrame) -> DataFrame:
     return items.filter(pid.isNotNull() & (pid != "")).select(ORG, pid.alias("payment_id")).distinct()
 
 
-def payment_orders(pages: DataFrame, sources: DataFrame) -> DataFrame:
-    """One canonical row per payment item occurrence (refund flag not set)."""
+def payment_orders(pages: DataFrame, sources: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One canonical row per payment item occurrence (refund flag not set).
+
+    ``keep`` may name where it was seen: ``fetched_at``, ``page_id`` and the ``place`` on the page.
+    """
     items = _page_items(pages, sources, "payment")
     notes = F.col("item.notes")
     return items.select(
@@ -45,6 +50,7 @@ def payment_orders(pages: DataFrame, sources: DataFrame) -> DataFrame:
         notes["category"].alias("category"),
         notes["region"].alias("region"),
         F.lit(None).cast("boolean").alias("return_event"),
+        *keep,
     )
 
 

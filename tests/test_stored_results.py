@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from returnscope.operators import diagnosis, evaluate
 from returnscope.plans import events
-from returnscope.session import read_stored
 from returnscope.sources import tenant_store
 from returnscope.sources.tables import read_table
 
@@ -21,7 +20,7 @@ def test_store_keeps_earlier_records_and_ids_of_digits(spark, tmp_path):
     put("a", "first", 1)
     put("b", "other", 2)
     put("a", "second", 3)
-    found = {(r.organization_id, r.record_id): r.value for r in read_stored(spark, path).collect()}
+    found = {(r.organization_id, r.record_id): r.value for r in tenant_store.read_records(spark, path).collect()}
     assert set(found) == {("0010", "a"), ("0010", "b")} and "second" in found["0010", "a"]
 
 
