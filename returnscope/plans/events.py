@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.schema import ORG
-from returnscope.session import new_run_folder, read_stored
+from returnscope.session import new_run_folder
 from returnscope.sources.tables import read_table
 from returnscope.streaming import webhooks
 
@@ -31,7 +31,7 @@ def webhook_event_ingest(spark: SparkSession, root: str, out: str | None = None)
     quarantine (checkpointed), and return the log as written."""
     out = out or new_run_folder(spark, "webhook_events")
     webhooks.run_webhook_ingest(spark, f"{root}/webhook_deliveries.parquet", read_table(spark, root, "data_sources"), out)
-    return read_stored(spark, f"{out}/event_log").select(*webhooks.LOG_COLUMNS)
+    return webhooks.logged_events(spark, out)
 
 
 def idempotent_event_log(spark: SparkSession, root: str) -> DataFrame:

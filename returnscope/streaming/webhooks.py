@@ -14,15 +14,12 @@ idempotent event log, as a batch plan and as a Structured Streaming job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from returnscope.schema import ORG
+from returnscope.sources import change_log
 from returnscope.sources.tables import as_instants
 
 WEBHOOK_KIND = "payment_webhook"
@@ -171,77 +168,38 @@ def refund_events_to_flags(log: DataFrame) -> DataFrame:
 
 # --- Structured Streaming ----------------------------------------------------
 
-_STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-_STATEFUL_OUT = T.StructType(
-    [f for f in LOG_SCHEMA.fields] + [T.StructField("__refund_pid", T.StringType()), T.StructField("__payment_pid", T.StringType())]
-)
 
+def log_new_deliveries(deliveries: DataFrame, sources: DataFrame, out: str, batch: str, remember: str | None = None) -> None:
+    """Add one batch of deliveries to the log and the quarantine.
 
-def _retry_labeller(state_ttl_ms: int | None):
-    """State function per (organization, event id): the first valid delivery
-    ever is processed, every later one a duplicate. The seen flag lives in
-    the state store; with a TTL, an id idle for longer is forgotten."""
-
-    def label(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches]
-        pdf = pd.concat(frames, ignore_index=True).sort_values("delivery_id", kind="stable")
-        seen = bool(state.get[0]) if state.exists else False
-        statuses = []
-        for _ in range(len(pdf)):
-            statuses.append("duplicate" if seen else "processed")
-            seen = True
-        state.update((True,))
-        if state_ttl_ms is not None:
-            state.setTimeoutDuration(state_ttl_ms)
-        pdf = pdf.assign(status=statuses)
-        yield pdf[[f.name for f in _STATEFUL_OUT.fields]]
-
-    return label
-
-
-def streaming_event_log(stream: DataFrame, sources: DataFrame, state_ttl_ms: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Streaming event log and quarantine from a stream of deliveries.
-
-    Valid deliveries with an event id go through a keyed state store
-    (``applyInPandasWithState``); rejected deliveries and id-less events
-    need no state and are unioned back. By default an id is remembered
-    forever (exactly once per organization); ``state_ttl_ms`` bounds the
-    state by forgetting ids idle for longer (a retry after that is processed
-    again).
+    What was processed before is read from the log itself, only its id columns. With ``remember``, an
+    interval such as ``30 days``, only ids received within it before the batch count, so that Spark skips older files.
+    A batch that is already in the log is not logged again.
     """
-    prepared = prepared_deliveries(stream, sources)
-    logged = prepared.filter(F.col("quarantine_reason").isNull())
-    keyed = logged.filter(F.col("signature_valid") & F.col("event_id").isNotNull())
-    stateless = logged.filter(~(F.col("signature_valid") & F.col("event_id").isNotNull())).withColumn(
-        "status", F.when(~F.col("signature_valid"), F.lit("rejected")).otherwise(F.lit("processed"))
-    )
-    cols = [f.name for f in _STATEFUL_OUT.fields if f.name != "status"]
-    timeout = GroupStateTimeout.NoTimeout if state_ttl_ms is None else GroupStateTimeout.ProcessingTimeTimeout
-    stateful = keyed.select(*cols).groupBy(ORG, "event_id").applyInPandasWithState(
-        _retry_labeller(state_ttl_ms), _STATEFUL_OUT, _STATE_SCHEMA, "append", timeout
-    )
-    log = stateful.unionByName(stateless.select(*[f.name for f in _STATEFUL_OUT.fields]))
-    quarantined = prepared.filter(F.col("quarantine_reason").isNotNull()).select(
-        "delivery_id", F.col("quarantine_reason").alias("reason")
-    )
-    return log, quarantined
+    log = event_log(deliveries, sources).select(*LOG_COLUMNS)
+    earlier = change_log.read_batches(deliveries.sparkSession, f"{out}/event_log")
+    if earlier is not None:
+        done = earlier.where("status = 'processed' and event_id is not null")
+        if remember:
+            first = deliveries.agg(F.min("received_at") - F.expr(f"interval {remember}")).first()[0]
+            done = done.where(F.col("received_at") >= F.lit(first))
+        done = done.select(F.col(ORG).alias("__org"), F.col("event_id").alias("__id")).distinct().withColumn("__seen", F.lit(True))
+        log = log.join(done, (F.col(ORG) == F.col("__org")) & (F.col("event_id") == F.col("__id")), "left")
+        repeated = F.col("__seen") & (F.col("status") == "processed")
+        log = log.withColumn("status", F.when(repeated, F.lit("duplicate")).otherwise(F.col("status"))).select(*LOG_COLUMNS)
+    change_log.add_batch(log, f"{out}/event_log", batch, [ORG])
+    change_log.add_batch(quarantine(deliveries, sources), f"{out}/quarantine", batch)
 
 
 def run_webhook_ingest(
-    spark: SparkSession,
-    landing: str,
-    sources: DataFrame,
-    out: str,
-    *,
-    files_per_trigger: int | None = None,
-    state_ttl_ms: int | None = None,
+    spark: SparkSession, landing: str, sources: DataFrame, out: str, *, files_per_trigger: int | None = None, remember: str | None = None
 ) -> None:
     """Stream a landed table of deliveries, one file or a folder of files, to the event log (partitioned by
-    organization) and the quarantine, with checkpoints; returns when every
-    landed file is processed. A restart resumes from the checkpoints."""
+    organization) and the quarantine; returns when every landed file is processed.
+
+    A restart goes on where the last run stopped. Ids are kept in the log, not in memory, for ever unless
+    ``remember`` names an interval.
+    """
     landing = landing.rstrip("/")
     schema = spark.read.parquet(landing).schema
     reader = spark.readStream.schema(schema)
@@ -250,21 +208,11 @@ def run_webhook_ingest(
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     # As a pattern, since a stream takes a single file only that way.
     stream = as_instants(reader.parquet(f"{landing[:-1]}[{landing[-1]}]"))
-    log, quarantined = streaming_event_log(stream, sources, state_ttl_ms)
-    q1 = (
-        log.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/_checkpoints/log")
-        .partitionBy(ORG)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{out}/event_log")
-    )
-    q2 = (
-        quarantined.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/_checkpoints/quarantine")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{out}/quarantine")
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
+    writer = stream.writeStream.foreachBatch(lambda batch, number: log_new_deliveries(batch, sources, out, str(number), remember))
+    writer.option("checkpointLocation", f"{out}/loaded").trigger(availableNow=True).start().awaitTermination()
+
+
+def logged_events(spark: SparkSession, out: str) -> DataFrame:
+    """The event log written so far."""
+    log = change_log.read_batches(spark, f"{out}/event_log")
+    return spark.createDataFrame([], LOG_SCHEMA) if log is None else log.select(*LOG_COLUMNS)

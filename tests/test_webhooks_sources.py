@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from returnscope.plans import events, ingest
-from returnscope.sources import exports, tenant_store
+from returnscope.sources import change_log, exports, tenant_store
 from returnscope.sources.tables import read_table
 from returnscope.streaming import webhooks
 
@@ -93,18 +93,34 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
     deliveries.filter(F.col("delivery_id") >= n // 2).coalesce(1).write.mode("append").parquet(landing)
     webhooks.run_webhook_ingest(spark, landing, sources, out)
     webhooks.run_webhook_ingest(spark, landing, sources, out)
-    log = spark.read.parquet(os.path.join(out, "event_log"))
+    log = webhooks.logged_events(spark, out)
     statuses = {r.delivery_id: r.status for r in log.collect()}
     assert log.count() == len(statuses)
     assert statuses == _python_log(sf001)
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    quarantine = change_log.read_batches(spark, os.path.join(out, "quarantine"))
     assert quarantine.count() == quarantine.select("delivery_id").distinct().count()
     secrets = [r[0] for r in sources.filter(F.col("webhook_secret") != "").select("webhook_secret").collect()]
     for folder in ("event_log", "quarantine"):
-        text = " ".join(str(r) for r in spark.read.parquet(os.path.join(out, folder)).collect())
+        text = " ".join(str(r) for r in change_log.read_batches(spark, os.path.join(out, folder)).collect())
         assert not any(s in text for s in secrets)
 
 
+def test_an_interrupted_batch_is_logged_once_and_old_ids_are_forgotten(spark, sf001, tmp_path):
+    deliveries, sources = read_table(spark, sf001, "webhook_deliveries"), read_table(spark, sf001, "data_sources")
+    expected = _python_log(sf001)
+    for _ in range(2):
+        webhooks.log_new_deliveries(deliveries, sources, f"{tmp_path}/a", "0")
+    assert {r.delivery_id: r.status for r in webhooks.logged_events(spark, f"{tmp_path}/a").collect()} == expected
+    later = deliveries.withColumns({"received_at": F.col("received_at") + F.expr("interval 2000 days"), "delivery_id": F.col("delivery_id") + 10**6})
+    for remember, again in ((None, 0), ("1 day", sum(s == "processed" for s in expected.values()))):
+        out = f"{tmp_path}/{again}"
+        webhooks.log_new_deliveries(deliveries, sources, out, "0")
+        webhooks.log_new_deliveries(later, sources, out, "1", remember)
+        new = webhooks.logged_events(spark, out).where("delivery_id >= 1000000 and event_id is not null and status = 'processed'")
+        unnamed = webhooks.logged_events(spark, out).where("delivery_id < 1000000 and event_id is null and status = 'processed'").count()
+        assert new.count() == max(again - unnamed, 0)
+
+
 def test_column_mapping_equals_python(spark, sf001):
     lines = read_table(spark, sf001, "export_lines")
     got = {(r.file_id, r.canonical_field): r.source_header for r in exports.column_mapping(lines).collect()}
