@@ -15,8 +15,8 @@ from returnscope.plans.modeling import split_orders
 from returnscope.plans.orders import readiness_gate_tables
 from returnscope.plans.training import ledger_rows, model_features, train, training_table
 from returnscope.schema import ORG
-from returnscope.session import new_run_folder, path_exists, read_stored
-from returnscope.sources import tenant_store
+from returnscope.session import new_run_folder, read_stored
+from returnscope.sources import model_ledger, tenant_store
 
 LINES = "settled_order_lines"
 #: Many small steps for the comparison of record; other jobs take few large ones.
@@ -63,7 +63,7 @@ def candidate_model_comparison(
     out = out or new_run_folder(spark, "model_comparison")
     orders, scopes = ready_merchants(spark, root, out)
     models, data = train(orders, out, organizations=sorted(scopes), include_trees=True, tree_rounds=tree_rounds, tree_step=tree_step)
-    ledger_rows(spark, models, scopes).write.mode("append").parquet(f"{out}/ledger")
+    model_ledger.append_runs(ledger_rows(spark, models, scopes), f"{out}/ledger")
     rows = [
         (m.organization_id, m.run_id, kind, m.validation_auc[kind], m.validation_ap[kind], kind == m.model_name)
         for m in models
@@ -100,10 +100,11 @@ def global_baseline_scoring(spark: SparkSession, root: str, out: str | None = No
 
 def _latest_models(spark: SparkSession, store: str) -> dict[str, tuple[str, float]]:
     """Run and threshold of each organization's latest saved model."""
-    if not path_exists(spark, f"{store}/ledger"):
+    versions = model_ledger.read_versions(spark, f"{store}/ledger")
+    if versions is None:
         return {}
-    last = F.max_by(F.struct("run_id", "threshold"), F.struct("trained_at", "run_id")).alias("m")
-    found = read_stored(spark, f"{store}/ledger").groupBy(ORG).agg(last)
+    last = F.max_by(F.struct("run_id", "threshold"), F.col("version")).alias("m")
+    found = versions.groupBy(ORG).agg(last)
     return {r[ORG]: (r.m.run_id, r.m.threshold) for r in found.collect()}
 
 
@@ -130,7 +131,7 @@ def open_order_scoring(spark: SparkSession, root: str, store: str | None = None)
         for m in models:
             m.model.write().save(f"{store}/models/{m.run_id}")
         # The ledger names a model only once it is saved.
-        ledger_rows(spark, models, scopes).write.mode("append").parquet(f"{store}/ledger")
+        model_ledger.append_runs(ledger_rows(spark, models, scopes), f"{store}/ledger")
     scored = spark.createDataFrame([], f"{ORG} string, order_id string, score double, threshold double, model_scope string")
     for organization, (run_id, threshold) in sorted(_latest_models(spark, store).items()):
         if organization in scopes:

@@ -17,10 +17,10 @@ from returnscope.operators import dedup, diagnosis, evaluate, quality, risk, rol
 from returnscope.operators import model as models_op
 from returnscope.plans.insights import drift_report_of, labelled_orders, order_risk_table_of
 from returnscope.plans.orders import readiness_gate_tables
-from returnscope.plans.training import ledger_rows, model_version_ledger_of, train
+from returnscope.plans.training import labelled_versions, ledger_rows, train
 from returnscope.schema import DIAGNOSIS_DIMENSIONS, ORG
 from returnscope.session import new_run_folder, read_stored
-from returnscope.sources import exports, tenant_store
+from returnscope.sources import exports, model_ledger, tenant_store
 from returnscope.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("organization_id", "run_status", "scope", "document")
@@ -64,8 +64,8 @@ def _model_results(spark: SparkSession, orders: DataFrame, ready: list[str], out
     models, data = train(orders.filter(F.col(ORG).isin(ready)), out, organizations=ready, include_trees=True)
     if not models:
         return None
-    ledger_rows(spark, models, scopes).write.mode("append").parquet(f"{out}/ledger")
-    ledger = model_version_ledger_of(read_stored(spark, f"{out}/ledger")).select("run_id", "version", "label")
+    model_ledger.append_runs(ledger_rows(spark, models, scopes), f"{out}/ledger")
+    ledger = labelled_versions(model_ledger.read_versions(spark, f"{out}/ledger")).select("run_id", "version", "label")
     thresholds = _thresholds(spark, models)
     scored = _scored_test_rows(models, data, orders, thresholds)
     scored.write.mode("overwrite").partitionBy(ORG).parquet(f"{out}/scored_test")

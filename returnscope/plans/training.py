@@ -3,7 +3,7 @@ and the model-version ledger."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from returnscope.plans.modeling import split_orders
 from returnscope.plans.orders import readiness_gate_tables, stored_orders
 from returnscope.schema import ORG
 from returnscope.session import new_run_folder, path_exists, read_stored
+from returnscope.sources import model_ledger
 from returnscope.sources.tables import read_table
 
 
@@ -81,18 +82,15 @@ def ledger_rows(spark: SparkSession, models: list[model.TenantModel], scopes: di
     return spark.createDataFrame(rows, schema)
 
 
-def model_version_ledger_of(runs: DataFrame) -> DataFrame:
-    """Version = rank of the run within its organization by (trained_at,
-    run_id); the ledger only grows, so earlier versions never change."""
-    w = Window.partitionBy(ORG).orderBy("trained_at", "run_id")
-    versioned = runs.withColumn("version", F.row_number().over(w).cast("bigint"))
-    latest = versioned.groupBy(ORG).agg(F.max("version").alias("__max"))
+def labelled_versions(versions: DataFrame) -> DataFrame:
+    """The ledger as merchants see it: each version with its label, and which one is the latest."""
+    latest = versions.groupBy(F.col(ORG).alias("__org")).agg(F.max("version").alias("__max"))
     label = (
         F.when(F.col("is_synthetic_demo"), F.lit("DEMO / SYNTHETIC"))
         .when(F.col("model_scope") == "MERCHANT_SPECIFIC", F.lit("MERCHANT HELD-OUT TEST"))
         .otherwise(F.lit("GLOBAL BASELINE"))
     )
-    return versioned.join(latest, ORG).select(
+    return versions.join(latest, F.col(ORG).eqNullSafe(F.col("__org"))).select(
         ORG, "run_id", "version", (F.col("version") == F.col("__max")).alias("is_latest"), label.alias("label"), "model_name", "threshold"
     )
 
@@ -109,8 +107,8 @@ def train_return_risk_model(spark: SparkSession, root: str, out: str | None = No
     readiness gate); append one ledger version per trained organization."""
     out = out or new_run_folder(spark, "training")
     models, data = train(_orders(spark, root), out, include_trees=compare_trees)
-    ledger_rows(spark, models).write.mode("append").parquet(f"{out}/ledger")
-    ledger = model_version_ledger_of(read_stored(spark, f"{out}/ledger"))
+    model_ledger.append_runs(ledger_rows(spark, models), f"{out}/ledger")
+    ledger = model_ledger.read_versions(spark, f"{out}/ledger")
     summary = spark.createDataFrame(
         [
             (m.organization_id, m.run_id, m.model_name, m.n_train_rows, m.threshold,
@@ -166,5 +164,8 @@ def order_explanations(spark: SparkSession, root: str, out: str | None = None) -
     return explained.select(ORG, "order_id", F.col("contributions.feature").alias("top_features"), "contributions")
 
 
-def model_version_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return model_version_ledger_of(read_table(spark, root, "model_runs"))
+def model_version_ledger(spark: SparkSession, root: str, ledger: str | None = None) -> DataFrame:
+    """Append the registered runs to the ``ledger`` and list all its versions. Runs it has already keep theirs."""
+    ledger = ledger or new_run_folder(spark, "model_ledger")
+    model_ledger.append_runs(read_table(spark, root, "model_runs"), ledger)
+    return labelled_versions(model_ledger.read_versions(spark, ledger))

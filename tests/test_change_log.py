@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from returnscope.sources import change_log, payment_files
+from returnscope.sources import change_log, model_ledger, payment_files
 
 
 def test_writers_at_once_lose_nothing_and_merging_changes_nothing(spark, tmp_path):
@@ -75,3 +75,27 @@ def test_no_pages_give_no_payments(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     sources = spark.createDataFrame([("s", "007")], "data_source_id string, organization_id string")
     assert payment_files.sync_pages(spark, str(tmp_path / "landing"), sources, f"{tmp_path}/store").count() == 0
+
+
+def runs(spark, *rows):
+    return spark.createDataFrame([(o, r, dt.datetime(2025, 1, day)) for o, r, day in rows], "organization_id string, run_id string, trained_at timestamp")
+
+
+def test_trainings_at_once_get_different_versions_that_stay(spark, tmp_path):
+    ledger = f"{tmp_path}/ledger"
+    model_ledger.append_runs(runs(spark, ("0010", "b", 2), ("0010", "a", 2), ("other", "c", 1)), ledger)
+    versions = lambda: {(r.organization_id, r.run_id): r.version for r in model_ledger.read_versions(spark, ledger).collect()}
+    first = {("0010", "a"): 1, ("0010", "b"): 2, ("other", "c"): 1}
+    assert versions() == first
+    with ThreadPoolExecutor(4) as pool:  # trained before the others, but registered later
+        list(pool.map(lambda k: model_ledger.append_runs(runs(spark, ("0010", f"late {k}", 1), ("0010", "a", 2)), ledger), range(4)))
+    after = versions()
+    assert first.items() <= after.items() and sorted(v for (o, _), v in after.items() if o == "0010") == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_batch_without_rows_keeps_the_columns(spark, tmp_path):
+    nothing = runs(spark).withColumn("n", F.lit(1))
+    assert change_log.add_batch(nothing, f"{tmp_path}/t", partition_by=["organization_id"])
+    assert set(change_log.read_batches(spark, f"{tmp_path}/t").columns) == set(nothing.columns)
+    change_log.add_batch(runs(spark, ("007", "a", 1)).withColumn("n", F.lit(1)), f"{tmp_path}/t", partition_by=["organization_id"])
+    assert [r.organization_id for r in change_log.read_batches(spark, f"{tmp_path}/t").collect()] == ["007"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from returnscope.plans import imports, merchants
 from returnscope.session import read_stored
+from returnscope.sources import model_ledger
 
 LINES = "file_id bigint, file_name string, data_source_id string, line_no int, record string, received_at timestamp_ntz"
 SOURCES = "data_source_id string, organization_id string, kind string, display_name string, created_at timestamp_ntz"
@@ -101,4 +102,4 @@ def test_saved_models_score_open_orders_whatever_their_outcome_fields(spark, sf0
     again = {(r.organization_id, r.order_id): r for r in merchants.open_order_scoring(spark, str(tmp_path), store).collect()}
     assert again.keys() == first.keys()
     assert all(abs(again[k].score - first[k].score) < 1e-9 and again[k].risk_level == first[k].risk_level for k in first)
-    assert read_stored(spark, f"{store}/ledger").count() == len({k[0] for k in first}), "no merchant is fitted twice"
+    assert model_ledger.read_versions(spark, f"{store}/ledger").count() == len({k[0] for k in first}), "no merchant is fitted twice"
