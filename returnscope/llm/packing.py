@@ -9,6 +9,7 @@ residual norm or by the largest weighted dot product of demand and residual.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from returnscope.llm.tokens import id_encoder, read_definition
 WEIGHTS = (1.0, 0.01, 0.01)
 
 
-def token_pieces(documents: DataFrame, id_col: str, text_col: str, tokenizer: str, *, end_id: int = 0, max_tokens: int = 2048) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, id_col: str, text_col: str, tokenizer: str, *, end_id: int = 0, max_tokens: int = 2048, keep: Sequence[str] = ()
+) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into pieces of at most ``max_tokens``.
 
     Only longer documents are cut; their first piece takes what is left over from full
-    ones. Null and empty texts are one piece of the end id alone.
+    ones. Null and empty texts are one piece of the end id alone. ``keep`` names columns that every piece takes over.
     """
     definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
     end = end_id.to_bytes(4, "little")
@@ -46,12 +49,13 @@ def token_pieces(documents: DataFrame, id_col: str, text_col: str, tokenizer: st
             if rows:
                 row, piece, *others = map(pa.array, zip(*rows, strict=True))
                 # Ids stay Arrow values: pandas would turn large ones beside a null into rounded numbers.
-                columns = [batch.column("id").take(row), piece.cast(pa.int32()), *others]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32"])
+                columns = [batch.column("id").take(row), piece.cast(pa.int32()), *others, *[batch.column(c).take(row) for c in keep]]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids_crc32", *keep])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    pieces = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint"
+    kept = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)
+    pieces = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *keep).mapInArrow(
+        cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint{kept}"
     )
     return pieces.withColumnRenamed("id", id_col)
 
@@ -88,17 +92,23 @@ def pack(
     max_attention: int | None = None,
     by: str = "residual",
     group_pieces: int = 20_000,
+    slot_col: str | None = None,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` (the place in the sequence, without gaps from 0).
 
     Pieces are dealt by hash into groups of about ``group_pieces``, each packed on its own, so
     at most one sequence a group is left poorly filled. Without ``max_documents`` and
-    ``max_attention`` only the tokens bind. A piece that exceeds a capacity alone is an error.
+    ``max_attention`` only the tokens bind. With ``slot_col``, a place in an order of slots of about equal
+    size, neighbouring slots are packed together and sequences are numbered in that order. A piece that exceeds a capacity alone is an error.
     """
     capacity = np.array([max_tokens, max_documents or max_tokens, max_attention or max_tokens**2], float)
     pieces = saved(pieces)
     groups = -(-pieces.count() // group_pieces) or 1
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(id_col, "piece", "ids_crc32"), F.lit(groups)))
+    group = F.pmod(F.xxhash64(id_col, "piece", "ids_crc32"), F.lit(groups))
+    if slot_col:
+        last = pieces.agg(F.max(slot_col)).first()[0] or 0
+        group = F.floor(F.coalesce(slot_col, F.lit(0)) * groups / (last + 1))
+    dealt = pieces.withColumn("sequence_id", group)
 
     def fill(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), (id_col, "ascending"), ("piece", "ascending")])
