@@ -2,9 +2,9 @@
 
 No piece of such a model holds a space after another character, nor a line break. So a
 text falls into pre-tokens whose lengths add up: a word with the spaces before it, a
-word at the start of a line, and each line break. Lengths of the most frequent
-pre-tokens are broadcast in a compact table; each worker encodes and remembers the
-others. Texts never leave their task, and no pre-token is shuffled.
+word at the start of a line, and each line break. Lengths of the pre-tokens most frequent
+in a bounded sample are broadcast in a compact table; each worker encodes and remembers
+the others. No pre-token is shuffled.
 """
 
 from __future__ import annotations
@@ -49,10 +49,10 @@ def check_model(model: bytes) -> None:
         raise ValueError("the model joins words or rewrites line breaks, so lengths of pre-tokens do not add up")
 
 
-def frequent_pretokens(texts: DataFrame, text_col: str, size: int) -> list[str]:
-    """The ``size`` most frequent pre-tokens of all texts, by counts summed within each task first.
+def frequent_pretokens(texts: DataFrame, text_col: str, size: int, sample_documents: int) -> list[str]:
+    """The ``size`` most frequent pre-tokens of at most ``sample_documents`` texts, counted by one task.
 
-    A task keeps at most eight times ``size`` counters and lowers all of them when more are
+    The task keeps at most eight times ``size`` counters and lowers all of them when more are
     needed, so memory is bounded and a frequent pre-token is never lost.
     """
 
@@ -60,28 +60,30 @@ def frequent_pretokens(texts: DataFrame, text_col: str, size: int) -> list[str]:
         seen: Counter[str] = Counter()
         for frame in frames:
             for text in frame["text"]:
-                if text:
-                    seen.update(pretokens(text))
+                seen.update(pretokens(text))
                 if len(seen) > 8 * size:
                     least = sorted(seen.values(), reverse=True)[4 * size]
                     seen = Counter({k: n - least for k, n in seen.items() if n > least})
-        top = [(k, n) for k, n in seen.most_common(size) if len(k) <= REMEMBERED_LENGTH]
-        yield pd.DataFrame(top, columns=["name", "n"])
+        top = sorted(seen, key=lambda k: (-seen[k], k))
+        yield pd.DataFrame({"name": [k for k in top if len(k) <= REMEMBERED_LENGTH][:size]}, dtype=object)
 
-    counted = texts.select(F.col(text_col).alias("text")).mapInPandas(count, "name string, n bigint")
-    top = counted.groupBy("name").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "name").limit(size)
-    return [r.name for r in top.select("name").collect()]
+    share = min(1.0, 1.2 * sample_documents / max(texts.count(), 1))
+    chosen = texts.select(F.col(text_col).alias("text")).sample(share, seed=0).limit(sample_documents)
+    return [r.name for r in chosen.coalesce(1).mapInPandas(count, "name string").collect()]
 
 
-def count_tokens(documents: DataFrame, id_col: str, text_col: str, model_path: str, *, limit: int = 4096, table_size: int = 30_000) -> DataFrame:
+def count_tokens(
+    documents: DataFrame, id_col: str, text_col: str, model_path: str, *, limit: int = 4096, table_size: int = 30_000, sample_documents: int = 5_000
+) -> DataFrame:
     """``id_col``, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) of every row.
 
-    Null and empty texts have no bytes and no tokens.
+    Null and empty texts have no bytes and no tokens. The table of frequent pre-tokens comes from
+    ``sample_documents`` documents at most. It only saves time: counts are exact for any sample.
     """
     spark = documents.sparkSession
     model = read_definition(model_path)
     check_model(model)
-    names = frequent_pretokens(documents, text_col, table_size)
+    names = frequent_pretokens(documents, text_col, table_size, sample_documents)
     shared = spark.sparkContext.broadcast((model, dict(zip(names, pretoken_lengths(model, names), strict=True))))
 
     @F.pandas_udf("bigint")
