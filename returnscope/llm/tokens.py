@@ -15,7 +15,7 @@ UNIT = re.compile(
 #: Other white space, next to which the split pattern looks further than a unit.
 OTHER_SPACE = re.compile("[\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Units remembered in each of two generations, and their greatest length.
-CACHED_UNITS, CACHED_LENGTH = 200_000, 40
+CACHED_UNITS, CACHED_LENGTH = 600_000, 40
 
 
 class IdEncoder(dict[str, bytes]):
