@@ -2,8 +2,8 @@
 
 Fixed base rules reject very short and very repetitive texts. The other measures are
 held against limits from quantile sketches: a margin above (or below) what most texts of
-the same language and source have. Sketches merge, so a small source borrows the
-limits of its language, and a small language those of all texts.
+the same language and source have. Sketches merge, so the quantiles of a source are blended
+with those of its language, and these with those of all texts, the more so the smaller the group.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ RULES = (("symbols_per_word", False, 0.2), ("word_length", True, 1.5), ("duplica
 UPPER = 0.85
 #: The margin is at least this many times the distance from the median to the quantile.
 REACH = 2.0
-#: Texts that a group needs for limits of its own.
-MIN_GROUP = 200
+#: Texts at which a group's own quantiles weigh as much as those of the level above it.
+HALF_OWN = 200
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -95,20 +95,28 @@ def limits(rows: DataFrame, language: str, source: str) -> DataFrame:
     ]
     found = []
     for at, level in enumerate(levels):
-        bounds = {}
-        for name, both, least in RULES:
+        points = []
+        for name, _, _ in RULES:
             quantile = lambda q, name=name: F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double(name, F.lit(q)))
-            low, middle, high = quantile(1 - UPPER), quantile(0.5), quantile(UPPER)
-            margin = lambda spread, least=least: F.greatest(REACH * spread, F.lit(least))
-            bounds |= {f"{name}_low": low - margin(middle - low) if both else F.lit(-1.0), f"{name}_high": high + margin(high - middle)}
+            points += [quantile(q) for q in (1 - UPPER, 0.5, UPPER)]
         keys = [F.col(k) for k in ("language", "source")[: 2 - at]]
-        found.append(level.where(F.col("n") >= (MIN_GROUP if at < 2 else 1)).select(*keys, F.struct(*[c.alias(k) for k, c in bounds.items()]).alias(f"limits_{at}")))
+        found.append(level.select(*keys, F.col("n").alias(f"n_{at}"), F.array(*points).alias(f"points_{at}")))
     own, by_language, overall = found
-    same = lambda other, *keys: [F.col(f"p.{k}").eqNullSafe(F.col(f"{other}.{k}")) for k in keys]
-    pairs = groups.select("language", "source").alias("p")
-    joined = pairs.join(own.alias("o"), same("o", "language", "source"), "left").select("p.*", "limits_0").alias("p")
-    joined = joined.join(by_language.alias("l"), same("l", "language"), "left").select("p.*", "limits_1").join(overall, F.lit(True), "left")
-    return stored(joined.select("language", "source", F.coalesce("limits_0", "limits_1", "limits_2").alias("limits")), "quality-limits")
+    joined = own.alias("o").join(by_language.alias("l"), F.col("o.language").eqNullSafe(F.col("l.language")))
+    joined = joined.select("o.*", "n_1", "points_1").join(overall, F.lit(True))
+
+    def blended(size: str, points: str, above: Column) -> Column:
+        weight = F.col(size) / (F.col(size) + HALF_OWN)
+        return F.zip_with(points, above, lambda x, y: F.coalesce(weight * x + (1 - weight) * y, y))
+
+    placed = joined.withColumn("points", blended("n_1", "points_1", F.col("points_2")))
+    placed = placed.withColumn("points", blended("n_0", "points_0", F.col("points")))
+    bounds = {}
+    for k, (name, both, least) in enumerate(RULES):
+        low, middle, high = (F.get("points", F.lit(3 * k + i)) for i in range(3))
+        margin = lambda spread, least=least: F.greatest(REACH * spread, F.lit(least))
+        bounds |= {f"{name}_low": low - margin(middle - low) if both else F.lit(-1.0), f"{name}_high": high + margin(high - middle)}
+    return stored(placed.select("language", "source", F.struct(*[c.alias(k) for k, c in bounds.items()]).alias("limits")), "quality-limits")
 
 
 def judged(rows: DataFrame, language: str, source: str) -> DataFrame:

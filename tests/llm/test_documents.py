@@ -156,3 +156,14 @@ def test_number_signs_are_no_letters(spark):
     rows = spark.createDataFrame([(i, "ein kleiner Text", "de") for i in range(20)], "id bigint, text string, lang string")
     model = language.train(rows, "id", "text", "lang")
     assert [model.predict(t)[0] for t in ("½ ² ③", "½ x", "éa", "12 _")] == ["und", "de", "de", "und"]
+
+
+def test_quality_limits_change_smoothly_with_the_size_of_a_group(spark):
+    sizes = {"few": 199, "more": 200, "many": 5000, "plain": 5000}
+    sources = F.explode(F.array(*[F.struct(F.lit(k).alias("source"), F.lit(n).alias("n")) for k, n in sizes.items()]))
+    rows = spark.range(1).select(sources.alias("s")).select("s.source", F.explode(F.sequence(F.lit(1), F.col("s.n"))).alias("doc_id"))
+    symbols = F.when(F.col("source") == "plain", 0).otherwise(100)
+    rows = rows.select("source", F.lit("en").alias("lang"), F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), symbols.alias("n_symbols"), *[F.lit(0).alias(c) for c in ("n_dup_lines", "n_repeat_words")])
+    high = {r.source: r.limits.symbols_per_word_high for r in quality.limits(rows, "lang", "source").collect()}
+    assert abs(high["few"] - high["more"]) < 0.01
+    assert high["plain"] < high["few"] < high["many"]
