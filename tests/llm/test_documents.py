@@ -159,7 +159,7 @@ def test_number_signs_are_no_letters(spark):
 
 
 def test_quality_limits_change_smoothly_with_the_size_of_a_group(spark):
-    sizes = {"few": 199, "more": 200, "many": 5000, "plain": 5000}
+    sizes = {"few": 199, "more": 200, "many": 1000, "plain": 20_000}
     sources = F.explode(F.array(*[F.struct(F.lit(k).alias("source"), F.lit(n).alias("n")) for k, n in sizes.items()]))
     rows = spark.range(1).select(sources.alias("s")).select("s.source", F.explode(F.sequence(F.lit(1), F.col("s.n"))).alias("doc_id"))
     symbols = F.when(F.col("source") == "plain", 0).otherwise(100)
