@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from returnscope.functions.columns import join_null_safe
-from returnscope.operators import features, group_models, model
+from returnscope.operators import evaluate, features, group_models, group_trees, model
 from returnscope.plans.modeling import split_orders
 from returnscope.plans.orders import readiness_gate_tables, stored_orders
 from returnscope.schema import ORG
@@ -149,11 +149,39 @@ def score_orders(spark: SparkSession, root: str, out: str | None = None) -> Data
     return group_models.score_groups(inputs.where("split = 'test'"), models, [ORG]).select(ORG, "order_id", "score")
 
 
-def feature_importance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def joint_candidates(orders: DataFrame, out: str, tree_rounds: int = model.TREE_ROUNDS) -> tuple[DataFrame, DataFrame]:
+    """Weights of both candidate models of every organization, and which model ranks its validation orders better.
+
+    The models of all organizations are fitted together; an organization needs a returned and a kept training order.
+    """
+    linear, inputs = joint_models(orders, out)
+    numeric = features.feature_columns(inputs.drop("split", "return_event", "values", "kinds"))
+    inputs = inputs.withColumn("label", F.col("return_event"))
+    trees = group_trees.fit_group_trees(
+        inputs.where("split = 'train'"), [ORG], numeric, rounds=tree_rounds, depth=model.TREE_DEPTH, step=model.TREE_LEARNING_RATE
+    )
+    trees.write.mode("overwrite").parquet(f"{out}/trees")
+    trees = orders.sparkSession.read.parquet(f"{out}/trees")
+
+    validation = inputs.where("split = 'validation'")
+    by_trees = group_trees.score_group_trees(validation, trees, [ORG], "order_id")
+    by_trees = join_null_safe(by_trees, validation.select(ORG, "order_id", "label"), [ORG, "order_id"], "inner")
+    by_linear = group_models.score_groups(validation, linear, [ORG])
+    scored = [s.select(ORG, F.lit(kind).alias("model_name"), "score", F.col("label").alias("y")) for kind, s in ((model.LOGISTIC, by_linear), (model.TREES, by_trees))]
+    quality = evaluate.ranking_metrics(scored[0].union(scored[1]), [ORG, "model_name"])
+    each = linear.select(ORG, F.explode(F.array(F.lit(model.LOGISTIC), F.lit(model.TREES))).alias("model_name"))
+    compared = join_null_safe(each, quality.select(ORG, "model_name", F.col("roc_auc").alias("validation_auc")), [ORG, "model_name"], "left")
+
+    pairs = linear.select(ORG, F.explode(F.arrays_zip("features", "weights")).alias("w"))
+    weights = pairs.select(ORG, F.lit(model.LOGISTIC).alias("model_name"), F.col("w.features").alias("feature"), F.col("w.weights").alias("weight"))
+    shares = group_trees.input_shares(trees, [ORG]).select(ORG, F.lit(model.TREES).alias("model_name"), "feature", "weight")
+    return weights.union(shares), model.select_model(compared)
+
+
+def feature_importance(spark: SparkSession, root: str, out: str | None = None, tree_rounds: int = model.TREE_ROUNDS) -> DataFrame:
     """The ten strongest features of the model chosen for each organization, logistic or trees."""
-    out = out or new_run_folder(spark, "training")
-    models, _ = train(_orders(spark, root), out, include_trees=True)
-    return model.feature_importance(model.feature_weights(spark, models))
+    weights, chosen = joint_candidates(_orders(spark, root), out or new_run_folder(spark, "training"), tree_rounds)
+    return model.feature_importance(join_null_safe(weights, chosen, [ORG, "model_name"], "inner"))
 
 
 def order_explanations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
