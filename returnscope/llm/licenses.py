@@ -8,11 +8,13 @@ A statement may be wrapped over several lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.llm.storage import saved
@@ -59,9 +61,14 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^a-z0-9.+-]+|\.(?![a-z0-9])", " "), " +"), "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, even where ``use`` needs it in a function over array elements."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _shingles(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, SHINGLE), " ")))
+    starts = lambda w: F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.lit(1)))
+    return _once(words, lambda w: F.array_distinct(F.transform(starts(w), lambda i: F.array_join(F.slice(w, i, SHINGLE), " "))))
 
 
 def _literals(values) -> Column:
@@ -96,14 +103,23 @@ def train(paragraphs: DataFrame, *, sample: int = 500) -> tuple[PipelineModel, f
     return model, min(0.9, max(0.5, reached or 0.0))
 
 
+def _template_shingles(spark: SparkSession) -> dict[str, Column]:
+    """The shingles of each family's templates as constants, as Spark would work them out again for every row."""
+    found = spark.range(1).select(*[F.array(*[_shingles(_words(F.lit(t))) for t in v]) for v in TEMPLATES.values()]).first()
+    return {k: F.array(*map(_literals, shingles)) for k, shingles in zip(TEMPLATES, found)}
+
+
 def _passages(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line near a cue, the ``passage`` that begins with it and the ``rest`` of that passage; a blank line ends a passage."""
-    lines = documents.where(F.col(text_col).rlike(CUE)).select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("lines"))
-    cues = lines.withColumn("cues", F.transform("lines", lambda x: x.rlike(CUE)))
-    near = lambda i: F.array_contains(F.slice("cues", i + 1, SPAN), True)
-    starts = cues.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("lines") - 1), near))
-    passage = lambda i: F.regexp_replace(F.array_join(F.slice("lines", i + 1, SPAN), "\n"), r"(?s)\n[ \t\r]*(\n.*|$)", "")
-    found = starts.select("id", F.explode(F.transform("starts", lambda i: F.struct(i.alias("paragraph"), F.get("lines", i).alias("line"), passage(i).alias("passage")))).alias("x"))
+
+    def near_cues(lines: Column) -> Column:
+        near = lambda cues: F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.array_contains(F.slice(cues, i + 1, SPAN), True))
+        passage = lambda i: F.regexp_replace(F.array_join(F.slice(lines, i + 1, SPAN), "\n"), r"(?s)\n[ \t\r]*(\n.*|$)", "")
+        starts = _once(F.transform(lines, lambda x: x.rlike(CUE)), near)
+        return F.transform(starts, lambda i: F.struct(i.alias("paragraph"), F.get(lines, i).alias("line"), passage(i).alias("passage")))
+
+    texts = documents.where(F.col(text_col).rlike(CUE)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = texts.select("id", F.explode(_once(F.split("text", "\n"), near_cues)).alias("x"))
     return found.select("id", "x.*").withColumn("rest", F.regexp_replace("passage", r"^[^\n]*\n?", ""))
 
 
@@ -117,10 +133,12 @@ def license_statements(documents: DataFrame, id_col: str, text_col: str) -> Data
     # Of texts with a cue, a line without one may still belong to a statement.
     plain = documents.where(~F.col(text_col).rlike(CUE))
     model, least = train(plain.select(F.explode(F.split(text_col, "\n")).alias("text")))
-    templates = {k: F.array(*[_shingles(_words(F.lit(t))) for t in v]) for k, v in TEMPLATES.items()}
+    templates = _template_shingles(documents.sparkSession)
     known = F.create_map(*[c for k, v in templates.items() for c in (F.lit(k), v)])
+    every, any_of = F.concat(*templates.values()), F.array_distinct(F.flatten(F.concat(*templates.values())))
     share = lambda shingles: lambda t: F.size(F.array_intersect(t, shingles)) / F.size(t)
-    holds = lambda shingles: F.exists(F.concat(*templates.values()), lambda t: share(shingles)(t) >= SIMILARITY)
+    # Most lines share no shingle with any template.
+    holds = lambda shingles: _once(F.array_intersect(shingles, any_of), lambda s: (F.size(s) > 0) & F.exists(every, lambda t: share(s)(t) >= SIMILARITY))
     shingled = _passages(documents, id_col, text_col).withColumns({f"{c}_shingles": _shingles(_words(F.col(c))) for c in ("line", "passage", "rest")})
     held = shingled.where(holds(F.col("passage_shingles"))).withColumn("whole", holds(F.col("line_shingles")))
     chosen = held.select(
@@ -136,7 +154,7 @@ def license_statements(documents: DataFrame, id_col: str, text_col: str) -> Data
         F.get(_literals(FAMILIES), F.col("prediction").cast("int")).alias("license"),
         F.array_max(vector_to_array("probability")).alias("probability"),
     )
-    best = lambda shingles: F.array_max(F.transform(F.element_at(known, F.col("license")), share(F.col(shingles))))
+    best = lambda shingles: _once(F.col(shingles), lambda s: F.array_max(F.transform(F.element_at(known, F.col("license")), share(s))))
     believed = named.where((F.col("license") != "unknown") & (F.col("probability") >= least)).withColumn("similarity", best("shingles"))
     # A wrapped statement begins with the last line that it cannot do without.
     begins = F.col("whole") | (best("rest_shingles") < SIMILARITY)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -109,6 +110,17 @@ def test_official_notices_count_wrapped_and_unwrapped(spark):
     assert found == [(i, k) for i, (k, _) in enumerate(texts)] + [(len(texts) - 1, "MIT")]
 
 
+def test_license_scan_of_a_long_text_takes_no_longer_than_its_lines(spark):
+    # A handbook made up for the test, in which every line speaks of a licence and only the last grants one.
+    draw = random.Random(5)
+    lines = [" ".join(["The fishing licence", *(draw.choice(WORDS["en"]) for _ in range(60))]) for _ in range(4000)]
+    frame = spark.createDataFrame([(1, "\n".join([*lines, "", "Released under the MIT License."]))], "doc_id bigint, text string")
+    start = time.monotonic()
+    found = [(r.doc_id, r.paragraph, r.license, r.similarity) for r in licenses.license_statements(frame, "doc_id", "text").collect()]
+    assert found == [(1, 4001, "MIT", 1.0)]
+    assert time.monotonic() - start < 120
+
+
 def test_schedule_stays_within_a_block():
     parts = mixing.whole_parts({"a": 0.52, "b": 0.3, None: 0.11, "c": 0.07}, 500)
     seen = Counter()
