@@ -134,3 +134,18 @@ def test_model_scope(spark):
     gate = spark.createDataFrame(rows, "organization_id string, status string, n_orders bigint, n_labeled bigint, history_days bigint, reasons array<string>")
     scopes = {r.organization_id: r.scope for r in quality.model_scope_decision(gate).collect()}
     assert scopes == {"a": "INSUFFICIENT_DATA", "b": "GLOBAL_BASELINE", "c": "MERCHANT_SPECIFIC"}
+
+
+def test_orders_of_a_large_table_are_not_dealt_by_organization(spark):
+    # No table is small enough for Spark to broadcast it by itself, as with the totals of a large table.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [("a", f"o{i}", 1.0) for i in range(50)] + [("b", "o1", 2.0), ("b", "o1", 3.0)]
+        lines = spark.createDataFrame(rows, "organization_id string, order_id string, amount double")
+        orders = rollup.order_level_rollup(lines)
+        assert {(r.organization_id, r.amount) for r in orders.collect()} == {("a", 1.0), ("b", 5.0)}
+        plan = orders._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
