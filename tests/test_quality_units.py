@@ -149,3 +149,12 @@ def test_orders_of_a_large_table_are_not_dealt_by_organization(spark):
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_copies_and_lines_of_an_order_meet_in_one_shuffle(spark):
+    rows = [("a", "o1", "p", 1.0)] * 3 + [("a", "o1", "q", 2.0), ("b", "o1", None, 4.0), ("a", None, "p", 5.0), ("a", None, "p", 5.0), (None, None, "q", None)]
+    lines = spark.createDataFrame(rows, "organization_id string, order_id string, product_id string, amount double")
+    found = rollup.grouped_distinct_lines(lines)
+    assert sorted(found.collect(), key=str) == sorted(rollup.grouped_lines(dedup.exact_duplicate_drop(lines)).collect(), key=str)
+    # One for lines with an order id, two for those without.
+    assert found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 3
