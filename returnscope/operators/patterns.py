@@ -90,7 +90,7 @@ def fit_calibration(scored: DataFrame) -> DataFrame:
 def calibrated(scored: DataFrame, calibration: DataFrame) -> DataFrame:
     """Add ``probability`` to rows with a ``score``. Scores below all steps get the first one's; organizations without steps are left out."""
     steps = calibration.groupBy(F.col(ORG).alias("__org")).agg(F.array_sort(F.collect_list(F.struct("score", "probability"))).alias("__steps"))
-    joined = scored.join(steps, F.col(ORG) == F.col("__org"))
+    joined = scored.join(F.broadcast(steps), F.col(ORG) == F.col("__org"))
     below = F.filter("__steps", lambda s: s["score"] <= F.col("score"))
     step = F.coalesce(F.try_element_at(below, F.lit(-1)), F.col("__steps")[0])
     return joined.select(*scored.columns, step["probability"].alias("probability"))

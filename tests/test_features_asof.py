@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from returnscope.operators import features, split, windows
+from returnscope.operators import features, patterns, split, windows
 from returnscope.plans import insights, modeling, orders
 from returnscope.schema import ORDER_LINE_SCHEMA
 
@@ -152,3 +152,16 @@ def test_order_jobs_read_the_raw_lines_once(spark, sf0001):
     for job in (orders.order_level_rollup, insights.segment_diagnosis):
         files = job(spark, sf0001).inputFiles()
         assert files and not any("order_lines" in f for f in files)
+
+
+def test_totals_of_organizations_are_broadcast_whatever_their_estimated_size(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = orders_frame(spark, random_orders())
+        scored = frame.select("organization_id", "order_id", F.lit(0.5).alias("score"))
+        steps = scored.select("organization_id", "score", F.lit(0.1).alias("probability")).distinct()
+        for found in (features.prior_order_history(frame), split.temporal_split(frame), patterns.calibrated(scored, steps)):
+            assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
