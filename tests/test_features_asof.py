@@ -165,3 +165,8 @@ def test_totals_of_organizations_are_broadcast_whatever_their_estimated_size(spa
             assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_history_is_found_without_joining_orders_to_themselves(spark):
+    known = features.label_known_time(orders_frame(spark, random_orders(n=20)))
+    assert "Join" not in features.historical_return_rates(known)._jdf.queryExecution().optimizedPlan().toString()
