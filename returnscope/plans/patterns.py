@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnscope.functions.columns import join_null_safe
 from returnscope.operators import patterns, quality
-from returnscope.plans.modeling import scored_rows
+from returnscope.plans.modeling import customer_rate_scores, split_orders
 from returnscope.plans.orders import stored_orders
 from returnscope.schema import ORG
 from returnscope.session import new_run_folder, read_stored
@@ -31,9 +32,12 @@ def calibrated_return_probability(spark: SparkSession, root: str, out: str | Non
     """
     out = out or new_run_folder(spark, "calibration")
     orders = stored_orders(spark, root, out)
-    for part in ("validation", "test"):
-        rows = scored_rows(orders, part).withColumn("score", F.round("score", 9)).select(ORG, "order_id", "score", "y")
-        rows.write.mode("overwrite").parquet(f"{out}/{part}")
-    patterns.fit_calibration(read_stored(spark, f"{out}/validation")).write.mode("overwrite").parquet(f"{out}/calibration")
-    found = patterns.calibrated(read_stored(spark, f"{out}/test"), read_stored(spark, f"{out}/calibration"))
+    keys = [ORG, "order_id"]
+    sides = split_orders(orders).where(F.col("split").isin("validation", "test")).select(*keys, "split", F.col("return_event").alias("y"))
+    # Both sides in one table: each alone would take the history and the split of all orders again.
+    rows = join_null_safe(sides, customer_rate_scores(orders), keys).withColumn("score", F.round("score", 9))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(f"{out}/scored")
+    scored = read_stored(spark, f"{out}/scored")
+    patterns.fit_calibration(scored.where("split = 'validation'")).write.mode("overwrite").parquet(f"{out}/calibration")
+    found = patterns.calibrated(scored.where("split = 'test'"), read_stored(spark, f"{out}/calibration"))
     return found.select(ORG, "order_id", "score", "probability", F.col("y").alias("return_event"))

@@ -7,7 +7,8 @@ import unicodedata
 
 import pytest
 
-from returnscope.operators import patterns
+from returnscope.operators import features, patterns
+from returnscope.plans import patterns as plans
 
 NOW = dt.datetime(2026, 7, 15)
 
@@ -76,3 +77,10 @@ def test_calibration_is_the_rising_function_of_least_squares(spark):
             assert found[org, s] == pytest.approx(max(min(rate(a, b) for b in range(k + 1, len(scores) + 1)) for a in range(k + 1)))
     assert found["a", -1.0] == min(p for (o, _), p in found.items() if o == "a") and found["a", 9.0] == max(p for (o, _), p in found.items() if o == "a")
     assert not any(o in ("c", "none") for o, _ in found)
+
+
+def test_calibration_takes_the_history_of_all_orders_once(spark, sf0001, monkeypatch):
+    calls, found = [], features.historical_return_rates
+    monkeypatch.setattr(features, "historical_return_rates", lambda *a, **k: calls.append(1) or found(*a, **k))
+    assert plans.calibrated_return_probability(spark, sf0001).columns == ["organization_id", "order_id", "score", "probability", "return_event"]
+    assert len(calls) == 1
