@@ -26,7 +26,7 @@ def monthly_examples(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     scored = known.select(ORG, "order_id", "label", F.trunc("order_date", "month").alias("month_start"))
     months = scored.select(ORG, "month_start").distinct()
     ready_at = F.greatest(F.col("order_date") + F.expr(f"interval {SETTLING_DAYS} days"), "known_at")
-    taught = known.where("known_at is not null").withColumn("ready_at", ready_at).join(months, ORG)
+    taught = known.where("known_at is not null").withColumn("ready_at", ready_at).join(F.broadcast(months), ORG)
     start = F.col("month_start").cast("timestamp")
     return scored, taught.where((start >= F.col("ready_at")) & (start > F.col("known_at"))).select(ORG, "order_id", "label", "month_start")
 
@@ -40,14 +40,19 @@ def monthly_retraining_backtest(spark: SparkSession, root: str, out: str | None
     orders, _ = ready_merchants(spark, root, out)
     feats = model_features(orders, orders.limit(0))
     numeric = features.feature_columns(feats)
-    group_models.model_inputs(feats, numeric).select(ORG, "order_id", "values", "kinds").write.parquet(f"{out}/inputs")
-    inputs = read_stored(spark, f"{out}/inputs")
     scored, taught = monthly_examples(orders)
+    # What is known stays known: an order is stored once, with the first month whose model may learn from it.
+    first = taught.groupBy(ORG, "order_id").agg(F.min("month_start").alias("taught_from"))
+    rows = group_models.model_inputs(feats, numeric).select(ORG, "order_id", "values", "kinds")
+    rows = join_null_safe(join_null_safe(rows, scored, [ORG, "order_id"]), first, [ORG, "order_id"], "left")
+    rows.write.parquet(f"{out}/inputs")
+    inputs = read_stored(spark, f"{out}/inputs")
     keys = [ORG, "month_start"]
-    models = group_models.fit_groups(join_null_safe(taught, inputs, [ORG, "order_id"]), keys, numeric, min_rows=MIN_TRAINING_ORDERS)
+    lessons = inputs.where("taught_from is not null").withColumn("month_start", F.col("taught_from"))
+    models = group_models.fit_groups(lessons, keys, numeric, min_rows=MIN_TRAINING_ORDERS, dates=inputs.select(*keys))
     models.write.parquet(f"{out}/models")
     models = read_stored(spark, f"{out}/models")
-    rows = group_models.score_groups(join_null_safe(scored, inputs, [ORG, "order_id"]), models, keys)
+    rows = group_models.score_groups(inputs, models, keys)
     rows.select(*keys, "order_id", "score", F.col("label").alias("y")).write.parquet(f"{out}/scores")
     ranked = evaluate.ranking_metrics(read_stored(spark, f"{out}/scores"), keys)
     return models.select(*keys, "n_train").join(ranked, keys).select(
