@@ -110,3 +110,19 @@ def test_organization_run_completes_for_ready_tenant(spark, tmp_path):
     assert len(ready["drift"]["signals"]) == 11 and ready["verifications"][0]["intervention_id"] == 1
     store = spark.read.parquet(str(tmp_path / "run" / "result_store"))
     assert store.filter((F.col("kind") == "order_risk_result") & (F.col("organization_id") != "org_ready")).count() == 0
+
+
+def test_training_fits_all_organizations_in_the_same_jobs(spark, tmp_path, monkeypatch):
+    few = synthetic_orders(spark, org="org_few", n=20, seed=6)
+    alike = synthetic_orders(spark, org="org_alike", n=80, seed=7).withColumn("return_event", F.lit(False))
+    orders = synthetic_orders(spark, n=400).unionByName(few).unionByName(alike)
+    orders.write.parquet(f"{tmp_path}/tables/order_lines.parquet")
+    monkeypatch.setattr(model, "fit_tenant", None)  # no fit of a single organization
+    found = {r.organization_id: r for r in training.train_return_risk_model(spark, f"{tmp_path}/tables", f"{tmp_path}/run").collect()}
+    ready = found["org_ready"]
+    assert ready.version == 1 and ready.n_train_rows == 240 and ready.reason is None
+    assert ready.validation_auc_logistic > 0.6 and ready.validation_auc_trees > 0.55 and ready.validation_ap_trees > 0.3
+    aucs = {model.LOGISTIC: ready.validation_auc_logistic, model.TREES: ready.validation_auc_trees}
+    assert ready.model_name == max(aucs, key=lambda k: (round(aucs[k], 4), k == model.LOGISTIC)) and 0.05 <= ready.threshold <= 0.95
+    assert found["org_few"].reason == "fewer than 20 labelled training orders"
+    assert found["org_alike"].reason == "all training orders have the same outcome"
