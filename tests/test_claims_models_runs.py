@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from returnscope.operators import claims, features, model
-from returnscope.plans import pipeline, training
+from returnscope.plans import modeling, pipeline, training
 from returnscope.schema import ORDER_LINE_SCHEMA
 
 CLAIM_SCHEMA = (
@@ -68,6 +68,18 @@ def synthetic_orders(spark, org="org_ready", n=900, seed=3):
     return spark.createDataFrame(rows, ORDER_LINE_SCHEMA)
 
 
+def test_every_dated_order_keeps_its_split(spark):
+    undated, late = (F.col("order_id").endswith(end) for end in ("-00003", "-00004"))
+    date = F.when(late, F.lit("2099-01-01").cast("timestamp_ntz")).when(~undated, F.col("order_date"))
+    orders = synthetic_orders(spark).withColumn("order_date", date)
+    orders = orders.withColumn("return_event", F.col("return_event") & ~late)
+    found = {r.order_id: r.split for r in training.orders_with_split(orders).collect()}
+    expected = {r.order_id: r.split for r in modeling.split_orders(orders).collect()}
+    open_orders = {o for o, side in found.items() if side is None}
+    assert len(found) == orders.where("order_date is not null").count() and len(open_orders) == 1
+    assert {o: side for o, side in found.items() if side} == expected and set(expected.values()) == {"train", "validation", "test"}
+
+
 def test_model_learns_and_ignores_test_labels(spark):
     orders = synthetic_orders(spark)
     out = tempfile.mkdtemp(prefix="model-")
